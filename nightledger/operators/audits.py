@@ -24,8 +24,8 @@ from nightledger.functions.codes import (
 )
 from nightledger.functions.dates import calendar_day
 from nightledger.operators.lookups import (
-    broadcast_if_small,
     delivery_statuses,
+    lookup,
     eligible_statuses,
     order_statuses,
 )
@@ -299,7 +299,7 @@ def order_status_funnel(src: Sources) -> DataFrame:
     """Header rows and orders per status code, sales and returns apart; headers
     without a known order status are grouped as ``<missing>``."""
     co = src.customer_order
-    st = broadcast_if_small(order_statuses(src).withColumn("_found", F.lit(True)))
+    st = order_statuses(src).withColumn("_found", F.lit(True))
     joined = co.join(st, co.orderStatusId == st.statusId, "left")
     code = F.when(F.col("_found").isNull(), F.lit(MISSING)).otherwise(F.col("statusCode"))
     return joined.groupBy(
@@ -314,8 +314,8 @@ def delivery_status_mix(src: Sources) -> DataFrame:
     """Deliveries and orders per store and delivery status."""
     d = src.cust_order_delivery
     co = src.customer_order.select("customerOrderId", "locationId")
-    st = broadcast_if_small(delivery_statuses(src).withColumn("_found", F.lit(True)))
-    stores = broadcast_if_small(src.store_location.select("locationId", "locationCode"))
+    st = delivery_statuses(src).withColumn("_found", F.lit(True))
+    stores = lookup(src, "store_location").select("locationId", "locationCode")
     joined = (
         d.join(co, "customerOrderId", "inner")
         .join(stores, "locationId", "left")
@@ -456,7 +456,7 @@ def unreported_orders(src: Sources, report: DataFrame) -> DataFrame:
     reason found: no_channel, no_lines, no_delivery, no_stock_part, no_store,
     otherwise no_sourcing."""
     co = src.customer_order
-    st = broadcast_if_small(eligible_statuses(src, ELIGIBLE_ORDER_CODES))
+    st = eligible_statuses(src, ELIGIBLE_ORDER_CODES)
     eligible = co.join(st, co.orderStatusId == st.statusId, "left_semi").select("customerOrderId").distinct()
     reported = report.select("customerOrderId").distinct()
     missing = eligible.join(reported, "customerOrderId", "left_anti")
@@ -469,7 +469,7 @@ def unreported_orders(src: Sources, report: DataFrame) -> DataFrame:
     has_lines = d.select("customerOrderId").distinct().withColumn("_lines", F.lit(True))
 
     dl = src.cust_order_delivery
-    dst = broadcast_if_small(delivery_statuses(src))
+    dst = delivery_statuses(src)
     delivered = (
         dl.join(dst, dl.deliveryStatusId == dst.statusId, "left_semi")
         .select(F.col("customerOrderId").alias("_deliveredId"))

@@ -19,14 +19,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def lookup(src: Sources, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Source table ``name``, hinted for broadcast when its size is checked small.
+
+    The count is taken once per run (see :meth:`Sources.bounded`); a table over
+    the bound is left to the planner's own size-based join choice.
+    """
+    df = src.table(name)
+    return F.broadcast(df) if src.bounded(name, max_rows) else df
+
+
 def order_statuses(src: Sources) -> DataFrame:
     """Order-kind status rows: ``statusId, statusCode`` (code as stored)."""
-    st = src.status_code
+    st = lookup(src, "status_code")
     return st.where(code_is(st.statusKind, ORDER_KIND)).select("statusId", "statusCode")
 
 
 def delivery_statuses(src: Sources) -> DataFrame:
-    st = src.status_code
+    st = lookup(src, "status_code")
     return st.where(code_is(st.statusKind, DELIVERY_KIND)).select("statusId", "statusCode")
 
 
@@ -36,7 +46,7 @@ def eligible_statuses(src: Sources, codes: tuple[str, ...]) -> DataFrame:
 
 
 def stores(src: Sources) -> DataFrame:
-    return broadcast_if_small(src.store_location.select("locationId", "locationCode"))
+    return lookup(src, "store_location").select("locationId", "locationCode")
 
 
 def deliveries(src: Sources) -> DataFrame:
@@ -45,7 +55,7 @@ def deliveries(src: Sources) -> DataFrame:
     Columns: ``originOrderId`` (the delivered order) and ``deliveryStatusCode``.
     """
     d = src.cust_order_delivery
-    st = broadcast_if_small(delivery_statuses(src))
+    st = delivery_statuses(src)
     return d.join(st, d.deliveryStatusId == st.statusId, "inner").select(
         d.customerOrderId.alias("originOrderId"), st.statusCode.alias("deliveryStatusCode")
     )

@@ -27,7 +27,7 @@ from nightledger.functions.codes import (
     code_is,
 )
 from nightledger.functions.dates import changed_on
-from nightledger.operators.lookups import broadcast_if_small, eligible_statuses, order_statuses
+from nightledger.operators.lookups import eligible_statuses, order_statuses
 from nightledger.sources.tables import Sources
 
 SALE = "sale"
@@ -91,7 +91,7 @@ def sale_combos(
     h = co.where(code_is(co.returnOrderInd, NO))
     if changed_day is not None:
         h = h.where(changed_on(co.modifiedDate, changed_day))
-    st = broadcast_if_small(eligible_statuses(src, eligible))
+    st = eligible_statuses(src, eligible)
     h = h.join(st, h.orderStatusId == st.statusId, "inner")
     combos = h.select(
         h.customerOrderId,
@@ -116,7 +116,7 @@ def sale_combos(
 
 def _returns_and_parents(src: Sources, eligible: tuple[str, ...]):
     co = src.customer_order
-    own = broadcast_if_small(eligible_statuses(src, eligible))
+    own = eligible_statuses(src, eligible)
     r = co.where(code_is(co.returnOrderInd, YES) & co.parentCustomerOrderId.isNotNull())
     r = r.join(own, r.orderStatusId == own.statusId, "inner").select(
         r.customerOrderId,
@@ -131,7 +131,7 @@ def _returns_and_parents(src: Sources, eligible: tuple[str, ...]):
         r.modifiedDate.alias("ownModified"),
         own.statusCode.alias("returnOrderStatus"),
     )
-    anyst = broadcast_if_small(order_statuses(src))
+    anyst = order_statuses(src)
     p = co.join(anyst, co.orderStatusId == anyst.statusId, "inner").select(
         co.customerOrderId.alias("originOrderId"),
         co.invoiceDate,

@@ -161,31 +161,32 @@ def report_lines(
 
     special = tuple(c for c in channels if c != STOCK)
     chains = sourcing(src, special)
-    null_sourcing = [
-        F.lit(None).cast(t).alias(c)
-        for c, t in (
-            ("soSpecialOrderId", "bigint"),
-            ("invoicePrice", "double"),
-            ("invoiceNumber", "string"),
-            ("poNo", "string"),
-            ("vendorId", "bigint"),
-            ("vendorName", "string"),
-            ("transferPrice", "double"),
-            ("senderCost", "double"),
-            ("fromLocationId", "bigint"),
+    if chains is None:
+        wide = lines.select(
+            "*",
+            *[
+                F.lit(None).cast(t).alias(c)
+                for c, t in (
+                    ("soSpecialOrderId", "bigint"),
+                    ("invoicePrice", "double"),
+                    ("invoiceNumber", "string"),
+                    ("poNo", "string"),
+                    ("vendorId", "bigint"),
+                    ("vendorName", "string"),
+                    ("transferPrice", "double"),
+                    ("senderCost", "double"),
+                    ("fromLocationId", "bigint"),
+                )
+            ],
         )
-    ]
-    pieces = []
-    if STOCK in channels:
-        pieces.append(lines.where(F.col("channel") == STOCK).select("*", *null_sourcing))
-    if chains is not None:
-        sourced = lines.where(F.col("channel") != STOCK).join(
-            chains, ["originOrderId", "originDetailId", "channel"], "inner"
+    else:
+        # One left join keeps the plan a single pass over the lines: stock lines
+        # never match a chain (chains carry only special channels) and are kept
+        # as they are; special lines are kept once per matching sourcing row.
+        sourced = chains.withColumn("_sourced", F.lit(True))
+        wide = lines.join(sourced, ["originOrderId", "originDetailId", "channel"], "left").where(
+            (F.col("channel") == STOCK) | F.col("_sourced").isNotNull()
         )
-        pieces.append(sourced)
-    wide = pieces[0]
-    for piece in pieces[1:]:
-        wide = wide.unionByName(piece)
     return _amounts(wide)
 
 

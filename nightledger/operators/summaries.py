@@ -22,7 +22,7 @@ from nightledger.functions.codes import (
 )
 from nightledger.functions.dates import calendar_day, month_start
 from nightledger.functions.pricing import unit_sale_price
-from nightledger.operators.lookups import broadcast_if_small, eligible_statuses
+from nightledger.operators.lookups import eligible_statuses
 from nightledger.operators.orders import PURCHASE, RETURN, SALE, STOCK, TRANSFER
 from nightledger.sources.tables import Sources
 
@@ -359,7 +359,7 @@ def hot_stock_concentration(src: Sources, top: int = 10) -> DataFrame:
 def open_purchase_lines(src: Sources, as_of: dt.date) -> DataFrame:
     """Special-order purchase lines of eligible sales with nothing shipped yet."""
     co = src.customer_order
-    st = broadcast_if_small(eligible_statuses(src, ELIGIBLE_ORDER_CODES))
+    st = eligible_statuses(src, ELIGIBLE_ORDER_CODES)
     heads = co.where(
         code_is(co.returnOrderInd, NO)
         & code_is(co.isSpecialOrder, YES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,15 +29,25 @@ class Sources:
     po_invoice_detail: DataFrame
     interstore_transfer: DataFrame
     ipo_part: DataFrame
+    row_counts: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def bounded(self, name: str, max_rows: int) -> bool:
+        """True when table ``name`` has at most ``max_rows`` rows.
+
+        Counts at most ``max_rows + 1`` rows, once per table and run.
+        """
+        if name not in self.row_counts:
+            self.row_counts[name] = self.table(name).limit(max_rows + 1).count()
+        return self.row_counts[name] <= max_rows
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in SOURCE_TABLES]
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
+        current = {name: getattr(self, name) for name in SOURCE_TABLES}
         current.update(tables)
         return Sources(**current)
 
