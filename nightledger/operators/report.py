@@ -122,6 +122,7 @@ def report_lines(
     channels: tuple[str, ...] = CHANNELS,
     eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES,
     changed_day: dt.date | None = None,
+    order_ids: DataFrame | None = None,
 ) -> DataFrame:
     """The report rows of ``kinds`` and ``channels`` with working columns.
 
@@ -133,17 +134,24 @@ def report_lines(
 
     ``changed_day`` limits the rows to those a daily refresh rebuilds: sale
     header rows modified that day, and return combinations whose return row or
-    parent row was modified that day.
+    parent row was modified that day. ``order_ids`` (a frame with a
+    ``customerOrderId`` column) limits the rows to those reported under these ids.
     """
+
+    def scoped(combos: DataFrame) -> DataFrame:
+        if order_ids is None:
+            return combos
+        return combos.join(order_ids.select("customerOrderId"), "customerOrderId", "left_semi")
+
     parts = []
     if SALE in kinds:
         combos = _with_header_dimensions(
-            src, sale_combos(src, channels, eligible, changed_day)
+            src, scoped(sale_combos(src, channels, eligible, changed_day))
         )
         parts.append(_sale_lines(src, combos))
     if RETURN in kinds:
         combos = _with_header_dimensions(
-            src, return_combos(src, channels, eligible, changed_day)
+            src, scoped(return_combos(src, channels, eligible, changed_day))
         )
         parts.append(_return_lines(src, combos))
     lines = parts[0]
@@ -257,9 +265,10 @@ def build_report(
     channels: tuple[str, ...] = CHANNELS,
     eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES,
     changed_day: dt.date | None = None,
+    order_ids: DataFrame | None = None,
 ) -> DataFrame:
     """The report rows of ``kinds`` and ``channels`` as the 25 report columns."""
-    return project_report(report_lines(src, kinds, channels, eligible, changed_day))
+    return project_report(report_lines(src, kinds, channels, eligible, changed_day, order_ids))
 
 
 def full_report(src: Sources, eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES) -> DataFrame:

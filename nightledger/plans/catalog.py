@@ -12,13 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.operators import audits, report, summaries
+from nightledger.operators import audits, estimates, report, summaries
 from nightledger.operators.orders import routing
 from nightledger.plans.jobs import FULL, run_report
-from nightledger.session import fresh_dir
+from nightledger.session import fresh_dir, shared_dir
 from nightledger.sources.store import ReportStore
 from nightledger.sources.tables import read_sources
 
+# The order header table's file inside a source folder, streamed by the streaming queries.
+HEADER_FILE = "customer_order.parquet"
+
 
 def _src(spark: SparkSession, location: str):
     return read_sources(spark, location)
@@ -230,3 +233,74 @@ def latest_order_header_snapshot(spark: SparkSession, location: str) -> DataFram
 
 def open_purchase_lines_as_of(spark: SparkSession, location: str, as_of: dt.date) -> DataFrame:
     return summaries.open_purchase_lines(_src(spark, location), as_of)
+
+
+# Lineage, estimates and the return model -------------------------------------------
+
+
+def return_chain_root(spark: SparkSession, location: str) -> DataFrame:
+    from nightledger.operators.chains import return_chain_roots
+
+    shared_dir(spark)
+    return return_chain_roots(_src(spark, location))
+
+
+def approx_distinct_customers_by_store_day(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_distinct_customers(_src(spark, location))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    src = _src(spark, location)
+    return estimates.approx_line_amount_quantiles(report.build_report(src, kinds=("sale",)))
+
+
+def approx_top_parts_by_quantity(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.heavy_hitter_parts(_src(spark, location))
+
+
+def sampled_store_margin_estimate(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.sampled_store_margin(_full(spark, location))
+
+
+def return_likelihood_model(spark: SparkSession, location: str) -> DataFrame:
+    from nightledger.operators.model import return_likelihood
+
+    return return_likelihood(_src(spark, location))
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def streaming_store_day_totals(spark: SparkSession, location: str) -> DataFrame:
+    from nightledger.streaming.headers import run_store_day_totals
+
+    work = fresh_dir(spark, "stream-totals")
+    return run_store_day_totals(
+        spark, location, f"{work}/out", f"{work}/checkpoint", HEADER_FILE
+    )
+
+
+def streaming_return_matching(spark: SparkSession, location: str) -> DataFrame:
+    from nightledger.streaming.headers import run_return_matching
+
+    work = fresh_dir(spark, "stream-returns")
+    return run_return_matching(
+        spark, location, f"{work}/out", f"{work}/checkpoint", HEADER_FILE
+    )
+
+
+def streaming_report_maintenance(spark: SparkSession, location: str) -> DataFrame:
+    from nightledger.streaming.headers import maintain_report
+
+    work = fresh_dir(spark, "stream-report")
+    store = ReportStore(spark, f"{work}/report")
+    maintain_report(
+        spark,
+        _src(spark, location),
+        location,
+        store,
+        f"{work}/seen",
+        f"{work}/checkpoint",
+        HEADER_FILE,
+    )
+    return store.read()
