@@ -76,34 +76,54 @@ def heavy_hitter_parts(src: Sources, share: float = 0.01) -> DataFrame:
 
 
 def sampled_store_margin(
-    report: DataFrame, fraction: float = 0.2, seed: int = 17, z: float = Z_99
+    report: DataFrame,
+    fraction: float = 0.05,
+    min_rows: int = 4000,
+    certain_quantile: float = 0.99,
+    seed: int = 17,
+    z: float = Z_99,
 ) -> DataFrame:
-    """Estimated total margin per store from a Bernoulli sample of report rows.
-
-    Each row is kept with probability ``fraction``; the Horvitz-Thompson total
-    is the sampled sum divided by ``fraction``, with unbiased variance
-    ``(1 - fraction) / fraction^2 * sum(margin^2)`` over the sample.
+    """Estimated total margin per store from a stratified sample of report rows.
+
+    Rows whose absolute margin is above the ``certain_quantile`` of all rows
+    (approximate, one scalar) are always taken: a few bulk orders dominate the
+    spread of margins. Each store's other rows are sampled with probability
+    ``pi = max(fraction, min_rows / rows of the store)`` (at most 1), so small
+    stores are read whole. The Horvitz-Thompson total is ``sum(margin / pi)``
+    over the sample, with unbiased variance ``sum((1 - pi) / pi^2 * margin^2)``;
+    the bounds are ``z`` standard errors either side, widened by the rounding
+    allowance of a floating-point sum.
     """
     rows = report.where(report.SalePrice.isNotNull() & report.buyPrice.isNotNull()).select(
         "locationCode", (F.col("SalePrice") - F.col("buyPrice")).alias("margin")
     )
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
-    p = float(fraction)
+    cut = rows.agg(F.percentile_approx(F.abs("margin"), certain_quantile, 1000).alias("t")).collect()[0].t
+    cut = float("inf") if cut is None else float(cut)
+    # One row per store: bounded by the store table, so it is broadcast.
+    strata = rows.groupBy("locationCode").agg(F.count(F.lit(1)).alias("_n")).select(
+        "locationCode",
+        F.least(F.lit(1.0), F.greatest(F.lit(fraction), F.lit(float(min_rows)) / F.col("_n"))).alias("_pi"),
+    )
+    keyed = rows.join(F.broadcast(strata), rows.locationCode.eqNullSafe(strata.locationCode), "inner").drop(
+        strata.locationCode
+    )
+    keyed = keyed.withColumn("_pi", F.when(F.abs("margin") > F.lit(cut), F.lit(1.0)).otherwise(F.col("_pi")))
+    sample = keyed.where(F.rand(seed) < F.col("_pi"))
+    pi = F.col("_pi")
     per_store = sample.groupBy("locationCode").agg(
         F.count(F.lit(1)).alias("sampledRows"),
-        F.sum("margin").alias("_s"),
-        F.sum(F.col("margin") * F.col("margin")).alias("_s2"),
+        F.sum(F.col("margin") / pi).alias("estimate"),
+        F.sum((F.lit(1.0) - pi) / (pi * pi) * F.col("margin") * F.col("margin")).alias("_var"),
+        F.sum(F.abs(F.col("margin")) / pi).alias("_abs"),
     )
-    estimate = F.col("_s") / F.lit(p)
-    half = F.lit(z) * F.sqrt(F.col("_s2") * F.lit((1.0 - p) / (p * p)))
-    out = per_store.select(
+    half = F.lit(z) * F.sqrt(F.col("_var")) + F.lit(1e-9) * F.col("_abs")
+    return per_store.select(
         "locationCode",
-        estimate.alias("estimate"),
-        (estimate - half).alias("lowerBound"),
-        (estimate + half).alias("upperBound"),
+        "estimate",
+        (F.col("estimate") - half).alias("lowerBound"),
+        (F.col("estimate") + half).alias("upperBound"),
         "sampledRows",
     )
-    return out
 
 
 def is_return_flag(report: DataFrame) -> F.Column:

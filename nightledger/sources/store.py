@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.schemas import COMMIT_LOG_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
@@ -48,11 +48,7 @@ def lookup_layout(df: DataFrame) -> DataFrame:
 
 
 def write_for_lookup(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` laid out for lookups; returns the frame that was written.
-
-    The written frame carries an observation of its row count (see
-    :func:`written_rows`), gathered during the write itself.
-    """
+    """Write ``df`` with Parquet bloom filters on the lookup columns."""
     writer = df.write.mode(mode)
     for col in BLOOM_COLUMNS:
         if col in df.columns:
@@ -121,10 +117,9 @@ class ReportStore:
         cur = self.current()
         number = 1 if cur is None else cur.version + 1
         path = f"{self.root}/versions/v{number:08d}-{run_id}"
-        obs = Observation(f"rows-{run_id}-{number}")
-        laid_out = lookup_layout(report).observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_for_lookup(laid_out, path)
-        rows = int(obs.get["rows"])
+        write_for_lookup(lookup_layout(report), path)
+        # The row count comes from the written files' footers, not another pass.
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
         return Version(number, path, run_id, None, rows), rows
 
     def commit(

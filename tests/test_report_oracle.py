@@ -1,0 +1,41 @@
+"""The report branches against independent DuckDB SQL over the same tables."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from bags import assert_same_bag, duck, duck_rows, spark_rows
+from nightledger.operators import report
+from nightledger.sources import read_sources
+
+SQL_DIR = Path(report.__file__).parent
+BRANCHES = [
+    "stock_sales",
+    "purchase_sales",
+    "transfer_sales",
+    "stock_returns",
+    "purchase_returns",
+    "transfer_returns",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", BRANCHES)
+def test_branch_matches_sql(spark, data_root, folder, name):
+    location = os.path.join(data_root, folder)
+    got = spark_rows(getattr(report, name)(read_sources(spark, location)))
+    want = duck_rows(duck(location), (SQL_DIR / f"{name}.sql").read_text())
+    assert_same_bag(got, want)
+
+
+def test_full_report_is_the_union_of_the_branches(spark, data_root):
+    location = os.path.join(data_root, "odd")
+    src = read_sources(spark, location)
+    full = report.full_report(src)
+    union = None
+    for name in BRANCHES:
+        part = getattr(report, name)(src)
+        union = part if union is None else union.unionByName(part)
+    assert full.exceptAll(union).count() == 0
+    assert union.exceptAll(full).count() == 0
