@@ -60,13 +60,14 @@ def remove_changed(previous: DataFrame, src: Sources, day: dt.date) -> DataFrame
 
     Anti joins, never ``NOT IN``: a row with a NULL id is kept.
     """
-    kept = previous.join(changed_orders(src, day), "customerOrderId", "left_anti")
+    c = changed_orders(src, day).withColumnRenamed("customerOrderId", "changedId")
+    kept = previous.join(c, previous.customerOrderId == c.changedId, "left_anti")
     k = returns_of_changed(src, day).withColumnRenamed("customerOrderId", "returnId")
     return kept.join(
         k,
         (kept.customerOrderId == k.returnId) & code_is(kept.returnOrderInd, YES),
         "left_anti",
-    )
+    ).select(*previous.columns)
 
 
 def refresh_report(
@@ -78,4 +79,4 @@ def refresh_report(
     """The report after the daily refresh of ``day``."""
     kept = remove_changed(previous, src, day)
     rebuilt = build_report(src, eligible=eligible, changed_day=day)
-    return kept.unionByName(rebuilt)
+    return kept.unionByName(rebuilt).select(*previous.columns)

@@ -189,7 +189,8 @@ def maintain_report(
         ids = batch.select("customerOrderId").distinct()
         affected = affected_orders(ids, seen).checkpoint()
         rebuilt = build_report(src.replace(customer_order=seen), order_ids=affected)
-        kept = store.read().join(affected, "customerOrderId", "left_anti")
+        current = store.read()
+        kept = current.join(affected, "customerOrderId", "left_anti").select(*current.columns)
         staged, _ = store.stage(kept.unionByName(rebuilt), f"batch-{batch_id}")
         store.commit(staged, "stream", None, _now())
 
