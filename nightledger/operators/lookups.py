@@ -13,12 +13,6 @@ from nightledger.sources.tables import Sources
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting at most ``max_rows + 1`` rows of ``df``."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lookup(src: Sources, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Source table ``name``, hinted for broadcast when its size is checked small.
 
@@ -72,7 +66,3 @@ def stock_parts(src: Sources) -> DataFrame:
         p.bestValuePartNo,
         s.locationId.alias("stockLocationId"),
     )
-
-
-def flag_true(col) -> F.Column:
-    return F.coalesce(col, F.lit(False))
