@@ -69,9 +69,7 @@ class ReportStore:
 
     def _ensure(self, path: str, schema) -> None:
         """Create an empty log table at ``path`` unless one is there."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop):
+        if self._read_optional(path, schema) is None:
             self.spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
 
     @property
