@@ -52,7 +52,7 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_DDL)
 
-# The 25 report columns; inserts are positional, so this order is the contract.
+# The 25 report columns; inserts are positional, so this order is fixed.
 REPORT_DDL = (
     "partId bigint, bestValuePartNo string, orderNumber string, totalPrice double, "
     "discount double, buyPrice double, SalePrice double, quantity int, discountAmount double, "
