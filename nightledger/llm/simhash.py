@@ -144,11 +144,15 @@ def _shards(tree: int, trees: int, slack: int) -> Column:
         if slack:
             width = 4 * slack
             taken = F.sequence(F.floor(F.greatest(distance - slack, F.lit(0)) / width), F.floor((distance + slack) / width))
-            branches = F.flatten(F.transform(branches, lambda b, t=taken: F.transform(t, lambda x, b=b: b * (BITS + 1) + x)))
+            branches = _each_with_each(branches, taken)
         else:
             branches = F.array(branches[0] * (BITS + 1) + distance)
     return F.transform(branches, lambda b: F.struct(F.lit(tree).alias("tree"), b.alias("branch")))
 
 
+def _each_with_each(branches: Column, taken: Column) -> Column:
+    return F.flatten(F.transform(branches, lambda b: F.transform(taken, lambda x: b * (BITS + 1) + x)))
+
+
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value

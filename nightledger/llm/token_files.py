@@ -47,21 +47,11 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers, followed by ``end``."""
-        out = []
-        for text in texts:
-            words = text.split()
-            try:
-                ids = b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(list(set(words) - self.known.keys()), set(words))
-                ids = b"".join(map(self.known.__getitem__, words))
-            out.append(ids + end)
-        return out
-
-    def learn(self, texts: list[bytes]) -> None:
-        """Learn all new words of several texts at once."""
-        words = set().union(*(t.split() for t in texts))
-        self._learn(list(words - self.known.keys()), words)
+        split = [text.split() for text in texts]
+        words = set().union(*split)
+        if new := list(words - self.known.keys()):
+            self._learn(new, words)
+        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
     def _learn(self, new: list[bytes], needed: set[bytes]) -> None:
         if len(self.known) + len(new) > KNOWN_WORDS:
@@ -99,7 +89,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = batch.column("text").to_pylist()
-                encoder.learn(texts)
                 coded = encoder.encode(texts, end)
                 sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -114,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
 def read_token_files(files: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``."""
-    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file
+    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file, so small enough to broadcast
     earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = sizes.select("part", F.coalesce(earlier, F.lit(0)).alias("base"))
-    return files.join(bases, "part").select("doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
