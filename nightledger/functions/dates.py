@@ -21,16 +21,21 @@ def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
 
 
 def changed_on(ts: Column | str, day: dt.date) -> Column:
-    """True when a zone-free timestamp falls on ``day``; NULL never counts.
+    """True when a zone-free timestamp falls on ``day``; NULL for a NULL timestamp.
 
-    Written as a half-open range on the raw column so that the test reaches the
-    Parquet scan as a pushed filter instead of wrapping the column in a cast.
+    Written as a plain half-open range on the raw column, so that a filter on it
+    reaches the Parquet scan. Its opposite is :func:`unchanged_on`, not ``~``.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     start, end = day_bounds(day)
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    return F.coalesce((c >= lo) & (c < hi), F.lit(False))
+    return (c >= lo) & (c < hi)
+
+
+def unchanged_on(ts: Column, day: dt.date) -> Column:
+    """True when a zone-free timestamp falls on another day or is NULL."""
+    return ts.isNull() | ~changed_on(ts, day)
 
 
 def calendar_day(ts: Column | str) -> Column:

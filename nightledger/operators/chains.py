@@ -21,7 +21,7 @@ NO_PARENT = "no_parent"
 CYCLE = "cycle"
 
 
-def return_chain_roots(src: Sources, max_rounds: int = 10_000) -> DataFrame:
+def return_chain_roots(src: Sources) -> DataFrame:
     """``customerOrderId, rootOrderId, depth, outcome`` for every return id.
 
     ``outcome`` is ``sale`` when the root has a header row, ``missing_parent``
@@ -58,10 +58,9 @@ def return_chain_roots(src: Sources, max_rounds: int = 10_000) -> DataFrame:
         F.array(F.col("child")).alias("path"),
     ).checkpoint()
 
-    for _ in range(max_rounds):
-        if active.isEmpty():
-            break
-        step = active.join(onward, "current", "left")
+    while not active.isEmpty():
+        # Written once per round; what ended, looped or goes on is read from it.
+        step = active.join(onward, "current", "left").checkpoint()
         ended = step.where(F.col("next").isNull()).drop("next")
         results.append(
             ended.join(known, ended.current == known._known, "left").select(
@@ -71,7 +70,7 @@ def return_chain_roots(src: Sources, max_rounds: int = 10_000) -> DataFrame:
                 F.when(F.col("_known").isNotNull(), F.lit(SALE_ROOT))
                 .otherwise(F.lit(MISSING_PARENT))
                 .alias("outcome"),
-            ).checkpoint()
+            )
         )
         visited = F.concat(F.col("path"), F.array(F.col("current")))
         moving = step.where(F.col("next").isNotNull())
@@ -82,7 +81,7 @@ def return_chain_roots(src: Sources, max_rounds: int = 10_000) -> DataFrame:
                 F.lit(None).cast("bigint").alias("rootOrderId"),
                 F.lit(None).cast("int").alias("depth"),
                 F.lit(CYCLE).alias("outcome"),
-            ).checkpoint()
+            )
         )
         active = (
             moving.where(~F.array_contains(visited, F.col("next")))
@@ -92,7 +91,6 @@ def return_chain_roots(src: Sources, max_rounds: int = 10_000) -> DataFrame:
                 (F.col("depth") + 1).alias("depth"),
                 visited.alias("path"),
             )
-            .checkpoint()
         )
     out = results[0]
     for part in results[1:]:

@@ -75,39 +75,23 @@ def heavy_hitter_parts(src: Sources, share: float = 0.01) -> DataFrame:
     )
 
 
-def sampled_store_margin(
-    report: DataFrame,
-    fraction: float = 0.05,
-    min_rows: int = 4000,
-    certain_quantile: float = 0.99,
-    seed: int = 17,
-    z: float = Z_99,
-) -> DataFrame:
-    """Estimated total margin per store from a stratified sample of report rows.
-
-    Rows whose absolute margin is above the ``certain_quantile`` of all rows
-    (approximate, one scalar) are always taken: a few bulk orders dominate the
-    spread of margins. Each store's other rows are sampled with probability
-    ``pi = max(fraction, min_rows / rows of the store)`` (at most 1), so small
-    stores are read whole. The Horvitz-Thompson total is ``sum(margin / pi)``
-    over the sample, with unbiased variance ``sum((1 - pi) / pi^2 * margin^2)``;
-    the bounds are ``z`` standard errors either side, widened by the rounding
-    allowance of a floating-point sum.
+def sampled_store_margin(report: DataFrame, fraction: float = 0.2, seed: int = 17, z: float = Z_99) -> DataFrame:
+    """Estimated total margin per store from a random sample of report rows.
+
+    In every store, a row's chance ``pi`` of being taken is ``fraction`` times its
+    absolute margin over the store's mean one, between a quarter of ``fraction``
+    and 1. Bulk orders, which dominate the spread, are thus nearly always in. The
+    Horvitz-Thompson total is ``sum(margin / pi)`` over the sample, with unbiased
+    variance ``sum((1 - pi) / pi^2 * margin^2)``; the bounds are ``z`` standard
+    errors either side, widened by the rounding allowance of a floating-point sum.
     """
     rows = report.where(report.SalePrice.isNotNull() & report.buyPrice.isNotNull()).select(
         "locationCode", (F.col("SalePrice") - F.col("buyPrice")).alias("margin")
     )
-    cut = rows.agg(F.percentile_approx(F.abs("margin"), certain_quantile, 1000).alias("t")).collect()[0].t
-    cut = float("inf") if cut is None else float(cut)
-    # One row per store: bounded by the store table, so it is broadcast.
-    strata = rows.groupBy("locationCode").agg(F.count(F.lit(1)).alias("_n")).select(
-        "locationCode",
-        F.least(F.lit(1.0), F.greatest(F.lit(fraction), F.lit(float(min_rows)) / F.col("_n"))).alias("_pi"),
-    )
-    keyed = rows.join(F.broadcast(strata), rows.locationCode.eqNullSafe(strata.locationCode), "inner").drop(
-        strata.locationCode
-    )
-    keyed = keyed.withColumn("_pi", F.when(F.abs("margin") > F.lit(cut), F.lit(1.0)).otherwise(F.col("_pi")))
+    means = rows.groupBy("locationCode").agg(F.avg(F.abs("margin")).alias("_mean"))
+    keyed = rows.join(means, rows.locationCode.eqNullSafe(means.locationCode), "inner").drop(means.locationCode)
+    relative = F.coalesce(F.try_divide(F.abs("margin"), F.col("_mean")), F.lit(0.0))
+    keyed = keyed.withColumn("_pi", F.least(F.lit(1.0), F.lit(fraction) * F.greatest(F.lit(0.25), relative)))
     sample = keyed.where(F.rand(seed) < F.col("_pi"))
     pi = F.col("_pi")
     per_store = sample.groupBy("locationCode").agg(
@@ -126,10 +110,6 @@ def sampled_store_margin(
     )
 
 
-def is_return_flag(report: DataFrame) -> F.Column:
-    return code_is(report.returnOrderInd, YES)
-
-
 __all__ = [
     "approx_distinct_customers",
     "approx_line_amount_quantiles",

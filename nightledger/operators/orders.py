@@ -26,7 +26,7 @@ from nightledger.functions.codes import (
     YES,
     code_is,
 )
-from nightledger.functions.dates import changed_on
+from nightledger.functions.dates import changed_on, unchanged_on
 from nightledger.operators.lookups import eligible_statuses, order_statuses
 from nightledger.sources.tables import Sources
 
@@ -162,9 +162,8 @@ def return_combos(
     if changed_day is None:
         rp = r.join(p, link, "inner")
     else:
-        own_changed = changed_on(r.ownModified, changed_day)
-        r_changed = r.where(own_changed)
-        r_unchanged = r.where(~own_changed)
+        r_changed = r.where(changed_on(r.ownModified, changed_day))
+        r_unchanged = r.where(unchanged_on(r.ownModified, changed_day))
         p_changed = p.where(changed_on(p.originModified, changed_day))
         rp = r_changed.join(p, r_changed.parentCustomerOrderId == p.originOrderId, "inner").unionByName(
             r_unchanged.join(

@@ -54,13 +54,17 @@ def purchase_chain(src: Sources) -> DataFrame:
         "vendorId",
         "vendorName",
     )
+    # Records without a purchase order match nothing. Kept out of the joins, their
+    # NULL keys do not meet in one task.
+    ordered = s.poId.isNotNull() & s.poVenPartId.isNotNull()
+    unordered, s = s.where(~ordered), s.where(ordered)
     si = s.join(
         inv, (s.poId == inv.invPoId) & (s.poVenPartId == inv.invPoVenPartId), "left"
     )
     siv = si.join(
         v, (si.poVenPartId == v.vPoVenPartId) & (si.invPoId == v.vPoId), "left"
     )
-    return siv.select(
+    return siv.unionByName(unordered, allowMissingColumns=True).select(
         F.col("customerOrderId").alias("originOrderId"),
         F.col("customerOrderDetailId").alias("originDetailId"),
         F.lit(PURCHASE).alias("channel"),

@@ -238,11 +238,6 @@ def discount_by_store_month(src: Sources) -> DataFrame:
     )
 
 
-def _sale_order_ids(src: Sources) -> DataFrame:
-    co = src.customer_order
-    return co.where(code_is(co.returnOrderInd, NO)).select("customerOrderId").distinct()
-
-
 def _distinct_lines(src: Sources) -> DataFrame:
     """One row per line id (rows of one id are copies)."""
     return src.customer_order_details.dropDuplicates(["customerOrderDetailId"])

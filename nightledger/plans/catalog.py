@@ -31,6 +31,11 @@ def _full(spark: SparkSession, location: str) -> DataFrame:
     return report.full_report(_src(spark, location))
 
 
+def _sales(spark: SparkSession, location: str) -> DataFrame:
+    """The report's sale rows, without building its returns."""
+    return report.build_report(_src(spark, location), kinds=("sale",))
+
+
 def _lines(spark: SparkSession, location: str) -> DataFrame:
     return report.report_lines(_src(spark, location))
 
@@ -133,11 +138,11 @@ def customer_level_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_parts_per_store(spark: SparkSession, location: str) -> DataFrame:
-    return summaries.top_parts_per_store(_full(spark, location))
+    return summaries.top_parts_per_store(_sales(spark, location))
 
 
 def running_store_sales(spark: SparkSession, location: str) -> DataFrame:
-    return summaries.running_store_sales(_full(spark, location))
+    return summaries.running_store_sales(_sales(spark, location))
 
 
 def channel_mix_by_store(spark: SparkSession, location: str) -> DataFrame:
@@ -154,7 +159,7 @@ def transfer_flow_between_stores(spark: SparkSession, location: str) -> DataFram
 
 def customer_history_summary(spark: SparkSession, location: str) -> DataFrame:
     src = _src(spark, location)
-    return summaries.customer_history_summary(src, report.full_report(src))
+    return summaries.customer_history_summary(src, report.build_report(src, kinds=("sale",)))
 
 
 def discount_by_store_month(spark: SparkSession, location: str) -> DataFrame:
@@ -231,10 +236,6 @@ def latest_order_header_snapshot(spark: SparkSession, location: str) -> DataFram
     return audits.latest_order_headers(_src(spark, location))
 
 
-def open_purchase_lines_as_of(spark: SparkSession, location: str, as_of: dt.date) -> DataFrame:
-    return summaries.open_purchase_lines(_src(spark, location), as_of)
-
-
 # Lineage, estimates and the return model -------------------------------------------
 
 

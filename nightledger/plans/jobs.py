@@ -77,8 +77,8 @@ def _run(
         log.mark(1)
         staged, rows = store.stage(report, run_id)
         log.mark(2, 3, 4, 5, 6, 7)
-        log.mark(8, 9, 10, 11, 12)
         committed = store.commit(staged, mode, business_date, clock())
+        log.mark(8, 9, 10, 11, 12)
         log.mark(13)
         return RunResult(run_id, mode, committed, rows, business_date, list(log.rows))
     finally:
@@ -96,14 +96,15 @@ def run_report(
 ) -> RunResult:
     """Refresh the stored report: ``full`` rebuilds every row, ``incremental``
     replaces the orders changed on ``business_date`` (default: yesterday, UTC).
+    Both record that date as the one the report is complete through.
 
     Any other mode raises :class:`ValueError` before anything is read or written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    if mode == FULL:
-        return _run(store, FULL, lambda: build_report(src, eligible=eligible), None, clock, run_id)
     day = business_date or yesterday()
+    if mode == FULL:
+        return _run(store, FULL, lambda: build_report(src, eligible=eligible), day, clock, run_id)
     return _run(
         store,
         INCREMENTAL,
@@ -169,14 +170,14 @@ def run_migration(spark: SparkSession, old: DataFrame, target_root: str) -> Repo
     return store
 
 
-def append_to_report(store: ReportStore, frame: DataFrame) -> None:
+def append_to_report(store: ReportStore, frame: DataFrame, clock: Callable[[], dt.datetime] = utc_now) -> None:
     """Append ``frame``'s rows to the live report by column position.
 
     A frame of the wrong width raises :class:`WidthError` before anything is
     written, leaving the report unchanged.
     """
     rows = by_position(frame, store.schema)
-    store.append_rows(rows)
+    store.append_rows(rows, clock())
 
 
 __all__ = [

@@ -109,6 +109,3 @@ REPORT_SCHEMA: StructType = schema_of(REPORT_DDL)
 REPORT_COLUMNS: tuple[str, ...] = tuple(f.name for f in REPORT_SCHEMA.fields)
 RUN_LOG_SCHEMA: StructType = schema_of(RUN_LOG_DDL)
 COMMIT_LOG_SCHEMA: StructType = schema_of(COMMIT_LOG_DDL)
-
-# Money columns of the report where a negated zero may appear.
-REPORT_MONEY_COLUMNS: tuple[str, ...] = ("discount", "buyPrice", "SalePrice")

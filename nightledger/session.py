@@ -36,13 +36,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (local runs, tests), a fresh local folder is
-    made and registered as the checkpoint folder.
+    When a local session names none, a fresh local folder is made and registered
+    as the checkpoint folder. On a cluster other machines could not see such a
+    folder, so there the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="nightledger-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -1,7 +1,7 @@
 """The stored report: immutable versions, a commit log and the run log.
 
 A run never overwrites the report it reads. It writes a complete new version
-to its own folder (``versions/v<n>-<runId>``); only after that write succeeds
+to its own folder (``versions/v<n>-<runId>-<attempt>``); only after that write succeeds
 does it append one row to the commit log. Readers take the newest committed
 version, so a run that fails at any point leaves the previous report readable
 and unchanged. Appends to the commit log and the run log are ordinary Spark
@@ -114,7 +114,8 @@ class ReportStore:
         """Write ``report`` completely as a new, not yet visible version."""
         cur = self.current()
         number = 1 if cur is None else cur.version + 1
-        path = f"{self.root}/versions/v{number:08d}-{run_id}"
+        # Each attempt has a folder of its own, so a run that was stopped can be repeated.
+        path = f"{self.root}/versions/v{number:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
         write_for_lookup(lookup_layout(report), path)
         # The row count comes from the written files' footers, not another pass.
         rows = self.spark.read.schema(self.schema).parquet(path).count()
@@ -144,13 +145,15 @@ class ReportStore:
         ).parquet(self.commits_path)
         return Version(version.version, version.path, version.run_id, business_date, version.row_count)
 
-    def append_rows(self, rows: DataFrame) -> None:
-        """Append rows to the live version in place (new files, committed by the
-        write job); the report's earlier files are not touched."""
+    def append_rows(self, rows: DataFrame, committed_at: dt.datetime) -> Version:
+        """Commit a version with ``rows`` added, complete through the same date as before.
+
+        A failed append leaves the live report as it was."""
         cur = self.current()
         if cur is None:
             raise RuntimeError(f"no committed report under {self.root}")
-        write_for_lookup(rows.sortWithinPartitions(*LOOKUP_SORT), cur.path, mode="append")
+        staged, _ = self.stage(self.read().unionByName(rows), new_run_id())
+        return self.commit(staged, "append", cur.business_date, committed_at)
 
     def run_log(self) -> DataFrame:
         df = self._read_optional(self.run_log_path, RUN_LOG_SCHEMA)

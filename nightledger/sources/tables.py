@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -59,14 +60,21 @@ def table_path(location: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source table with its declared schema.
 
-    The schema is applied on read, so only the declared columns are exposed and
-    Parquet column pruning and filter pushdown work on every later projection.
+    Only the declared columns are exposed, so column pruning and filter pushdown
+    work on every later projection. A column that is missing, renamed or of another
+    type raises :class:`SourceError`: read by the declared schema, it would be NULL.
     """
     path = table_path(location, name)
     try:
-        return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    except Exception as exc:  # the path is missing or not a Parquet table
+        stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema}
+    except AnalysisException as exc:  # the path is missing or not a Parquet table
         raise SourceError(f"cannot read source table {name!r} at {path}: {exc}") from exc
+    for declared in SOURCE_SCHEMAS[name]:
+        found = stored.get(declared.name.lower())
+        if found != declared.dataType:
+            what = "is missing" if found is None else f"has type {found.simpleString()}"
+            raise SourceError(f"source table {name!r}: column {declared.name!r} {what}, expected {declared.dataType.simpleString()}")
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 def read_sources(spark: SparkSession, location: str) -> Sources:

@@ -176,22 +176,24 @@ def maintain_report(
     rebuilds the report rows of the batch's orders and of the returns that name
     them, from all seen header rows and the other tables, and commits a report
     version without the old rows of those orders plus the rebuilt rows. A batch
-    already committed (a replay after a restart) is skipped.
+    already committed (a replay after a restart) is skipped. Batches are told apart
+    by the query id that Spark keeps in ``checkpoint``, so a stream with a new
+    checkpoint reads its source anew into the same store, and loses no batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = store.commits().where(
-            (F.col("mode") == "stream") & (F.col("runId") == F.lit(f"batch-{batch_id}"))
-        )
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run_id = f"{stream}-{batch_id:012d}"
+        done = store.commits().where((F.col("mode") == "stream") & (F.col("runId") == F.lit(run_id)))
         if not done.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id:012d}")
-        seen = spark.read.schema(SOURCE_SCHEMAS["customer_order"]).parquet(seen_root)
+        batch.write.mode("overwrite").parquet(f"{seen_root}/{stream}/batch={batch_id:012d}")
+        seen = spark.read.schema(SOURCE_SCHEMAS["customer_order"]).parquet(f"{seen_root}/{stream}")
         ids = batch.select("customerOrderId").distinct()
         affected = affected_orders(ids, seen).checkpoint()
         rebuilt = build_report(src.replace(customer_order=seen), order_ids=affected)
         current = store.read()
         kept = current.join(affected, "customerOrderId", "left_anti").select(*current.columns)
-        staged, _ = store.stage(kept.unionByName(rebuilt), f"batch-{batch_id}")
+        staged, _ = store.stage(kept.unionByName(rebuilt), run_id)
         store.commit(staged, "stream", None, _now())
 
     q = (

@@ -119,3 +119,50 @@ def test_lookup_by_customer_and_order(spark):
     assert customer_report_lookup(store, customer_id=999).count() == 0
     plan = customer_report_lookup(store, customer_id=501)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "customerId" in plan
+
+
+def test_catch_up_resumes_after_a_full_rebuild(spark):
+    src, store = make_sources(spark), new_store(spark)
+    run_report(store, src, "full", dt.date(2024, 1, 4))
+    assert [r.business_date.day for r in run_catch_up(store, src, dt.date(2024, 1, 6))] == [5, 6]
+
+
+def test_last_steps_follow_the_commit(spark):
+    store, ticks = new_store(spark), iter(range(1000))
+    clock = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=next(ticks))
+    run_report(store, make_sources(spark), "full", clock=clock)
+    committed = store.commits().first().committedAt
+    marked = {r.step: r.modifiedDate for r in store.run_log().collect()}
+    assert marked[7] < committed < marked[8] <= marked[13]
+
+
+def test_a_stopped_run_can_be_staged_again(spark):
+    store, rows = new_store(spark), report.full_report(make_sources(spark))
+    store.stage(rows, "stopped")
+    staged, _ = store.stage(rows, "stopped")
+    store.commit(staged, "full", None, dt.datetime(2024, 1, 1))
+    assert store.read().count() == 6
+
+
+def test_change_filter_reaches_the_scan(spark, data_root):
+    from nightledger.functions.dates import changed_on, unchanged_on
+    from nightledger.operators.refresh import changed_orders
+    from nightledger.sources import read_sources
+
+    day = dt.date(2025, 6, 2)
+    src = read_sources(spark, f"{data_root}/odd")
+    plan = changed_orders(src, day)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(modified" in plan and "LessThan(modified" in plan
+    co = src.customer_order
+    assert co.where(changed_on(co.modifiedDate, day)).count() + co.where(unchanged_on(co.modifiedDate, day)).count() == co.count()
+
+
+def test_changed_source_columns_are_refused(spark, tmp_path):
+    from nightledger.sources.tables import SourceError, read_table
+
+    good = make_sources(spark).customer_order
+    good.withColumnRenamed("totalPrice", "total").write.parquet(str(tmp_path / "a" / "customer_order.parquet"))
+    good.withColumn("totalPrice", F.col("totalPrice").cast("string")).write.parquet(str(tmp_path / "b" / "customer_order.parquet"))
+    for folder in ("a", "b"):
+        with pytest.raises(SourceError, match="customer_order.*totalPrice"):
+            read_table(spark, str(tmp_path / folder), "customer_order")

@@ -29,6 +29,11 @@ def test_stream_maintained_report_equals_full_rebuild(spark, data_root):
     assert store.current().version == 3
     got, want = store.read(), report.full_report(src)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # A new checkpoint starts over: its batches have the same numbers and still count.
+    maintain_report(spark, src, folder + "/*", store, f"{work}/seen", f"{work}/ckpt2")
+    got = store.read()
+    assert store.current().version == 6
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_stream_totals_and_matches(spark, data_root):
