@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,43 +30,42 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary#start_in_part": "false",
     "compression": "zstd",
 }
-# Words whose ids a process remembers, and words that are encoded in one call.
-KNOWN_WORDS = 500_000
-WORDS_PER_CALL = 1_000
+# Words whose ids a process remembers. When there are more, those in use move on and as many older ones are kept.
+KNOWN_WORDS = 250_000
+# A mark that follows an ASCII letter or digit. "Word." then needs no ids of its own beside "Word".
+CLOSING_MARK = re.compile(rb"[.,;:!?*#$%&](?<=[A-Za-z0-9].)")
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words.
 
-    This needs a tokenizer that never joins across white space, as those do that
-    drop it. Words are told apart at ASCII white space.
+    This needs a tokenizer that drops white space and never joins a letter or digit
+    with a mark after it. Words are told apart at ASCII white space and before such marks.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers, followed by ``end``."""
-        split = [text.split() for text in texts]
+        split = [CLOSING_MARK.sub(rb" \g<0>", text).split() for text in texts]
         words = set().union(*split)
-        if new := list(words - self.known.keys()):
-            self._learn(new, words)
+        if new := words - self.known.keys():
+            if len(self.known) + len(new) > KNOWN_WORDS:
+                self.known, self.older, new = {}, self.known, words
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
-    def _learn(self, new: list[bytes], needed: set[bytes]) -> None:
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in needed & self.known.keys()}
-        calls = [[w.decode() for w in new[i : i + WORDS_PER_CALL]] for i in range(0, len(new), WORDS_PER_CALL)]
-        encoded = self.tokenizer.encode_batch([" ".join(words) for words in calls], add_special_tokens=False)
-        for at, (words, found) in enumerate(zip(calls, encoded, strict=True)):
-            starts = np.cumsum([0] + [len(w) + 1 for w in words])
-            ids = np.array(found.ids, dtype="<u4")
-            # Each id belongs to the word in which its first character stands.
-            bounds = np.searchsorted(np.array([o[0] for o in found.offsets], dtype=np.int64), starts)
-            for i, word in enumerate(new[at * WORDS_PER_CALL : at * WORDS_PER_CALL + len(words)]):
-                self.known[word] = ids[bounds[i] : bounds[i + 1]].tobytes()
+    def _learn(self, words: set[bytes]) -> None:
+        """Add ``words``, taking from the older ones what is there."""
+        seen = words & self.older.keys()
+        self.known.update((word, self.older[word]) for word in seen)
+        new = list(words - seen)
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.known.update((word, array("I", found.ids).tobytes()) for word, found in zip(new, encoded, strict=True))
 
 
 @functools.lru_cache(maxsize=2)

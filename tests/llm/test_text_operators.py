@@ -145,3 +145,16 @@ def test_quality_model_predicts_held_out_documents(spark, documents):
     assert np.mean([got[i].predicted == i % 2 for i in held]) > 0.95
     assert all(0 <= r.score <= 1 for r in got.values())
     assert quality_model.score_quality(documents(texts), labels.limit(0)).where("score <> 0.5").count() == 0
+
+
+def test_word_encoder_agrees_with_the_tokenizer_while_it_forgets_words(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
+    rng = random.Random(5)
+    marks = ["it's. a.b x...y 1.5% don't,'s", "€. a€. é. ẖ! À?", "a#b##c <|endoftext|>. a<|endoftext|>b!?", "a . b .c"]
+    texts = [t or "" for t in ODD] + marks + [words(rng, 30, 60) + "." for _ in range(20)]
+    plain = Tokenizer.from_file(tokenizer)
+    encoder = token_files.WordEncoder(tokenizer)
+    for at in range(0, len(texts), 3):
+        part = texts[at : at + 3]
+        expected = [np.array(plain.encode(t, add_special_tokens=False).ids + [2], "<u4").tobytes() for t in part]
+        assert encoder.encode([t.encode() for t in part], b"\2\0\0\0") == expected
