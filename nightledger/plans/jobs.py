@@ -1,6 +1,6 @@
 """Runnable report jobs: full rebuild, daily refresh, catch-up, migration, appends.
 
-Every job computes its complete result into a new report version before it
+Every job writes all that it changes into a new report version before it
 commits, so a failure leaves the previous report readable and unchanged, and
 every report job appends its progress markers to the run log.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.codes import ELIGIBLE_ORDER_CODES
 from nightledger.functions.dates import business_date as yesterday
 from nightledger.operators.maintenance import WidthError, by_position, migrate_report
-from nightledger.operators.refresh import refresh_report
+from nightledger.operators.refresh import refresh_report, refresh_scope
 from nightledger.operators.report import build_report
 from nightledger.sources.store import ReportStore, Version, new_run_id
 from nightledger.sources.tables import Sources
@@ -65,17 +65,18 @@ class RunResult:
 def _run(
     store: ReportStore,
     mode: str,
-    make_report: Callable[[], DataFrame],
+    make_rows: Callable[[], tuple[DataFrame, set[int] | None]],
     business_date: dt.date | None,
     clock: Callable[[], dt.datetime],
     run_id: str | None,
 ) -> RunResult:
+    """Stage and commit what ``make_rows`` returns: rows, and the order ranges they replace."""
     run_id = run_id or new_run_id()
     log = StepLog(run_id, clock)
     try:
-        report = make_report()
+        report, replaced = make_rows()
         log.mark(1)
-        staged, rows = store.stage(report, run_id)
+        staged, rows = store.stage(report, run_id, replaced)
         log.mark(2, 3, 4, 5, 6, 7)
         committed = store.commit(staged, mode, business_date, clock())
         log.mark(8, 9, 10, 11, 12)
@@ -104,15 +105,13 @@ def run_report(
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     day = business_date or yesterday()
     if mode == FULL:
-        return _run(store, FULL, lambda: build_report(src, eligible=eligible), day, clock, run_id)
-    return _run(
-        store,
-        INCREMENTAL,
-        lambda: refresh_report(store.read(), src, day, eligible),
-        day,
-        clock,
-        run_id,
-    )
+        return _run(store, FULL, lambda: (build_report(src, eligible=eligible), None), day, clock, run_id)
+
+    def refreshed() -> tuple[DataFrame, set[int]]:
+        ranges = store.ranges_of(refresh_scope(src, day))
+        return refresh_report(store.read(ranges), src, day, eligible), ranges
+
+    return _run(store, INCREMENTAL, refreshed, day, clock, run_id)
 
 
 def run_catch_up(

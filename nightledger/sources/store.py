@@ -1,32 +1,45 @@
-"""The stored report: immutable versions, a commit log and the run log.
-
-A run never overwrites the report it reads. It writes a complete new version
-to its own folder (``versions/v<n>-<runId>-<attempt>``); only after that write succeeds
-does it append one row to the commit log. Readers take the newest committed
-version, so a run that fails at any point leaves the previous report readable
-and unchanged. Appends to the commit log and the run log are ordinary Spark
-appends of new files; nothing is rewritten in place.
-
-Each version is laid out for lookups: rows are range-partitioned and sorted by
-``customerOrderId`` (files and row groups cover narrow id ranges, so an id
-lookup skips most of them through Parquet statistics), and ``customerId`` gets
-a Parquet bloom filter so a customer lookup skips row groups without the id.
+"""The stored report: immutable parts, a commit log and the run log.
+
+The report is cut into ranges of order ids. A run writes only the ranges it
+changes, to a folder of its own (``versions/v<n>-<runId>-<attempt>``); only after
+that write succeeds does it append one row to the commit log, which lists the
+parts of the new version: those just written, and the untouched ones of earlier
+versions. Readers take the newest committed version, so a run that fails at any
+point leaves the previous report readable and unchanged. Appends to the commit
+log and the run log are ordinary Spark appends of new files; nothing is
+rewritten in place.
+
+Parts are laid out for lookups: an order id lies in one range, rows are sorted by
+``customerOrderId`` (row groups cover narrow id ranges, so an id lookup skips most
+of them through Parquet statistics), and ``customerId`` gets a Parquet bloom
+filter so a customer lookup skips row groups without the id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nightledger.schemas import COMMIT_LOG_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
+from nightledger.schemas import COMMIT_LOG_SCHEMA, PART_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
 
 LOOKUP_SORT = ("customerOrderId", "customerId")
 BLOOM_COLUMNS = ("customerId", "customerOrderId")
+# Order ids of one range, and of the slices in which its rows are written.
+ORDERS_PER_RANGE = 1 << 18
+ORDERS_PER_SLICE = 1 << 14
+
+
+@dataclass(frozen=True)
+class Part:
+    order_range: int
+    path: str
+    row_count: int
 
 
 @dataclass(frozen=True)
@@ -36,25 +49,30 @@ class Version:
     run_id: str
     business_date: dt.date | None
     row_count: int | None
+    parts: tuple[Part, ...] = ()
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def lookup_layout(df: DataFrame) -> DataFrame:
-    """Range-partition and sort rows for id and customer lookups."""
-    return df.repartitionByRange("customerOrderId").sortWithinPartitions(*LOOKUP_SORT)
+def order_range(order_id: Column, size: int = ORDERS_PER_RANGE) -> Column:
+    """The range of ids that holds an order; rows without an order id form range -1."""
+    return F.coalesce(F.floor(order_id / size), F.lit(-1)).cast("bigint")
+
 
+def write_for_lookup(df: DataFrame, path: str) -> None:
+    """Write ``df`` by order range, sorted, with Parquet bloom filters on the lookup columns.
 
-def write_for_lookup(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` with Parquet bloom filters on the lookup columns."""
-    writer = df.write.mode(mode)
+    The slices are fixed by the id, so the rows are worked out once: no pass is
+    needed to find the bounds.
+    """
+    ranged = df.withColumn("orderRange", order_range(F.col("customerOrderId")))
+    sliced = ranged.repartition(order_range(F.col("customerOrderId"), ORDERS_PER_SLICE))
+    writer = sliced.sortWithinPartitions("orderRange", *LOOKUP_SORT).write.partitionBy("orderRange")
     for col in BLOOM_COLUMNS:
-        if col in df.columns:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
+        writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)
-    return df
 
 
 class ReportStore:
@@ -101,25 +119,39 @@ class ReportStore:
         if not row:
             return None
         r = row[0]
-        return Version(r.version, r.path, r.runId, r.businessDate, r.rowCount)
+        parts = tuple(Part(p.orderRange, p.path, p.rowCount) for p in r.parts)
+        return Version(r.version, r.path, r.runId, r.businessDate, r.rowCount, parts)
 
-    def read(self) -> DataFrame:
-        """The live report; an empty report before the first commit."""
+    def read(self, ranges: set[int] | None = None) -> DataFrame:
+        """The live report, or its rows of some order ranges; empty before the first commit."""
         cur = self.current()
-        if cur is None:
+        paths = [p.path for p in cur.parts if ranges is None or p.order_range in ranges] if cur else []
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(cur.path)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def ranges_of(self, orders: DataFrame) -> set[int]:
+        """The order ranges that hold the ids in column ``customerOrderId``."""
+        found = orders.select(order_range(F.col("customerOrderId")).alias("r")).distinct()
+        return {row.r for row in found.collect()}  # one row per range at most
+
+    def stage(self, rows: DataFrame, run_id: str, replaced: set[int] | None = None) -> tuple[Version, int]:
+        """Write ``rows`` as part of a new, not yet visible version.
 
-    def stage(self, report: DataFrame, run_id: str) -> tuple[Version, int]:
-        """Write ``report`` completely as a new, not yet visible version."""
+        They take the place of the order ranges in ``replaced``, by default of the
+        whole report. The other ranges' files are carried over as they are.
+        """
         cur = self.current()
         number = 1 if cur is None else cur.version + 1
         # Each attempt has a folder of its own, so a run that was stopped can be repeated.
         path = f"{self.root}/versions/v{number:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
-        write_for_lookup(lookup_layout(report), path)
-        # The row count comes from the written files' footers, not another pass.
-        rows = self.spark.read.schema(self.schema).parquet(path).count()
-        return Version(number, path, run_id, None, rows), rows
+        write_for_lookup(rows, path)
+        files = self.spark.read.schema(StructType(self.schema.fields + [PART_SCHEMA["orderRange"]])).parquet(path)
+        written = files.groupBy("orderRange").count().collect()
+        kept = [p for p in cur.parts if p.order_range not in replaced] if cur and replaced is not None else []
+        parts = kept + [Part(r["orderRange"], f"{path}/orderRange={r['orderRange']}", r["count"]) for r in written]
+        total = sum(p.row_count for p in parts)
+        return Version(number, path, run_id, None, total, tuple(parts)), total
 
     def commit(
         self,
@@ -138,23 +170,35 @@ class ReportStore:
                 business_date,
                 committed_at,
                 version.row_count,
+                [(p.order_range, p.path, p.row_count) for p in version.parts],
             )
         ]
         self.spark.createDataFrame(row, COMMIT_LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self.commits_path)
-        return Version(version.version, version.path, version.run_id, business_date, version.row_count)
+        return replace(version, business_date=business_date)
 
     def append_rows(self, rows: DataFrame, committed_at: dt.datetime) -> Version:
         """Commit a version with ``rows`` added, complete through the same date as before.
 
-        A failed append leaves the live report as it was."""
+        Only the new rows are written. A failed append leaves the live report as it was."""
         cur = self.current()
         if cur is None:
             raise RuntimeError(f"no committed report under {self.root}")
-        staged, _ = self.stage(self.read().unionByName(rows), new_run_id())
+        staged, _ = self.stage(rows.select(*self.schema.names), new_run_id(), replaced=set())
         return self.commit(staged, "append", cur.business_date, committed_at)
 
+    def superseded_parts(self) -> DataFrame:
+        """``path`` of every part that the live report no longer uses.
+
+        They serve readers of earlier versions. Nothing here deletes them: that is
+        for whoever knows that these readers have finished.
+        """
+        commits = self.commits()
+        newest = commits.agg(F.max("version").alias("newest"))
+        last = commits.select("version", F.inline("parts")).groupBy("path").agg(F.max("version").alias("version"))
+        return last.join(newest, F.col("version") < F.col("newest"), "left_semi").select("path")
+
     def run_log(self) -> DataFrame:
         df = self._read_optional(self.run_log_path, RUN_LOG_SCHEMA)
         if df is None:

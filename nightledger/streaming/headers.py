@@ -191,9 +191,10 @@ def maintain_report(
         ids = batch.select("customerOrderId").distinct()
         affected = affected_orders(ids, seen).checkpoint()
         rebuilt = build_report(src.replace(customer_order=seen), order_ids=affected)
-        current = store.read()
+        ranges = store.ranges_of(affected)
+        current = store.read(ranges)
         kept = current.join(affected, "customerOrderId", "left_anti").select(*current.columns)
-        staged, _ = store.stage(kept.unionByName(rebuilt), run_id)
+        staged, _ = store.stage(kept.unionByName(rebuilt), run_id, ranges)
         store.commit(staged, "stream", None, _now())
 
     q = (
