@@ -11,7 +11,9 @@ To spread this over a cluster, a suffix is sent to the task that its *anchor*
 names, the smallest hash among the short strings within those first bytes. Equal
 passages have equal anchors. Neighbouring suffixes mostly share one, so they
 travel together as a segment. A segment whose anchor occurs nowhere else is never
-sent, and equal segments are counted instead of compared.
+sent, and equal segments are counted instead of compared. Where one passage stands in
+very many surroundings, its segments are too much for one task. Their suffixes are then
+sorted over the whole cluster, so that even equal ones spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.frames import stage
@@ -35,10 +37,13 @@ STRINGS = MIN_BYTES - ANCHOR_BYTES + 1  # among the first bytes of a suffix
 # Positions worked on at once, and bytes of segments compared at once; both only bound memory.
 BLOCK = 1 << 20
 COMPARED_BYTES = 8 << 20
+# Bytes of one anchor's segments that a single task compares. The suffixes of larger ones are sorted.
+ANCHOR_LIMIT = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15 | 5
 
 SEGMENTS = "row long, start long, suffixes long, anchor long, inside boolean, digest binary"
 SPANS = "row long, first long, last long"
+SUFFIXES = "anchor long, prefix long, row long, start long"
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", keep_first: bool = True) -> DataFrame:
@@ -53,8 +58,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", kee
     segments = stage(rows.select("row", "text").mapInArrow(_cut, SEGMENTS), "segments")
     place = F.struct("row", "start", "suffixes")
     kinds = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("inside").alias("inside"), F.min(place).alias("earliest"))
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    size = F.sum(F.col("earliest.suffixes") + MIN_BYTES - 1)
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), size.alias("size")).where("kinds > 1")
     kinds = kinds.join(shared, "anchor", "left").withColumn("compared", F.col("inside") | F.col("kinds").isNotNull())
+    kinds = kinds.withColumn("sorted", F.coalesce(F.col("size") > ANCHOR_LIMIT, F.lit(False)))
     notable = stage(kinds.where("copies > 1 OR compared"), "shared-segments")
 
     copied = segments.join(notable.where("copies > 1").select("anchor", "digest", "earliest"), ["anchor", "digest"])
@@ -62,12 +69,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", kee
         copied = copied.where(F.struct("row", "start") != F.struct("earliest.row", "earliest.start"))
     whole = copied.select("row", F.col("start").alias("first"), (F.col("start") + F.col("suffixes") - 1).alias("last"))
 
-    wanted = notable.where("compared").select("earliest.*", "anchor").groupBy("row")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "suffixes", "anchor")).alias("segments"))
-    sent = rows.join(wanted.hint("shuffle_hash"), "row").select("row", "text", "segments").mapInArrow(_fetch, "row long, start long, suffixes long, anchor long, bytes binary")
+    sent = _with_segments(rows, notable.where("compared AND NOT sorted")).mapInArrow(_fetch, "row long, start long, suffixes long, anchor long, bytes binary")
     compared = sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _compare(b, keep_first), SPANS)
+    suffixes = _with_segments(rows, notable.where("sorted")).mapInArrow(lambda b: _suffixes(_fetch(b)), SUFFIXES)
+    in_order = _repeats_in_order(stage(suffixes, "suffixes"), keep_first)
 
-    spans = whole.unionByName(compared).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = whole.unionByName(compared).unionByName(in_order).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     stripped = rows.join(spans.hint("shuffle_hash"), "row", "left").select("key", "text", "spans")
     done = stripped.mapInArrow(_strip, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.withColumnRenamed("key", key)
@@ -82,6 +89,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def _with_segments(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The texts that hold the earliest segment of some of the ``kinds``, with these segments."""
+    wanted = kinds.select("earliest.*", "anchor").groupBy("row").agg(F.collect_list(F.struct("start", "suffixes", "anchor")).alias("segments"))
+    return rows.join(wanted.hint("shuffle_hash"), "row").select("row", "text", "segments")
+
+
+def _repeats_in_order(suffixes: DataFrame, keep_first: bool) -> DataFrame:
+    """Spans of the suffixes that equal their neighbour, with all suffixes sorted over the cluster.
+
+    The position is part of the order, so equal suffixes may lie in several
+    partitions. The outermost suffixes of the partitions are compared afterwards.
+    """
+    order = ["anchor", "prefix", "row", "start"]
+    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stage(ranged.mapInArrow(lambda b: _neighbours(b, keep_first), f"{SUFFIXES}, repeated boolean, outermost boolean"), "repeated-suffixes")
+    equal, place = Window.partitionBy("anchor", "prefix"), F.struct("row", "start")
+    across = F.min(place).over(equal) < place if keep_first else F.count("*").over(equal) > 1
+    outermost = found.where("outermost").withColumn("repeated", F.col("repeated") | across)
+    repeated = found.where("NOT outermost").unionByName(outermost).where("repeated")
+    return repeated.select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
 @functools.lru_cache(maxsize=1)
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     """The powers of FACTOR and of its inverse, modulo 2**64."""
@@ -146,6 +175,41 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each suffix of the segments, with the hash of its first bytes."""
+    for batch in batches:
+        for segment in batch.to_pylist():
+            prefixes = _prefixes(segment["bytes"]).view(np.int64)
+            same = lambda value: np.full(len(prefixes), value, dtype=np.int64)
+            columns = [same(segment["anchor"]), prefixes, same(segment["row"]), segment["start"] + np.arange(len(prefixes))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "prefix", "row", "start"])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """The sorted suffixes that equal the one before (or, to remove all copies, after), and the first and last of all."""
+
+    def chosen(suffixes: np.ndarray, repeated: np.ndarray, outermost: np.ndarray) -> pa.RecordBatch:
+        at = repeated | outermost
+        columns = [*suffixes[:, at], repeated[at], outermost[at]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "prefix", "row", "start", "repeated", "outermost"])
+
+    # The last suffix waits for the one after it.
+    held, held_repeats, first = np.empty((4, 0), dtype=np.int64), np.zeros(0, dtype=bool), True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        suffixes = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        same = (suffixes[:2, 1:] == suffixes[:2, :-1]).all(axis=0)
+        before = np.concatenate([held_repeats if len(held_repeats) else [False], same])
+        outermost = np.zeros(len(same), dtype=bool)
+        if len(same):
+            outermost[0], first = first, False
+            yield chosen(suffixes[:, :-1], before[:-1] if keep_first else before[:-1] | same, outermost)
+        held, held_repeats = suffixes[:, -1:], before[-1:]
+    if len(held_repeats):
+        yield chosen(held, held_repeats, np.ones(1, dtype=bool))
+
+
 def _compare(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Compare segments of equal anchors, which arrive together, some megabytes at a time."""
     waiting: list[dict] = []

@@ -124,6 +124,45 @@ def test_repeated_passages_as_in_brute_force(documents, keep_first):
         assert sum(long.encode() == d for d in left) == 1 and sum(passage.encode()[:-1] in d for d in left) == 1
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_passage_in_many_surroundings_is_no_task_of_its_own(documents, keep_first, monkeypatch):
+    rng = random.Random(6)
+    passage = words(rng, 150)
+    texts = [f"{words(rng, 90, 10**6)} {passage} {words(rng, 90, 10**6)}" for _ in range(2500)]
+    compare = repeated_text._compare
+
+    def limited(batches, keep_first):
+        sizes = Counter()
+
+        def counted():
+            for batch in batches:
+                for segment in batch.to_pylist():
+                    sizes[segment["anchor"]] += len(segment["bytes"])
+                    assert sizes[segment["anchor"]] <= 1 << 20
+                yield batch
+
+        return compare(counted(), keep_first)
+
+    monkeypatch.setattr(repeated_text, "_compare", limited)
+    got = collected(repeated_text.remove_repeats(documents(texts), keep_first=keep_first))
+    whole = [i for i, text in enumerate(texts) if bytes(got[i].kept) == text.encode()]
+    assert len(whole) == keep_first
+    assert all(passage not in bytes(r.kept).decode() for i, r in got.items() if i not in whole)
+    # Some of 2500 surroundings also share their nearest letters.
+    assert all(len(passage) <= r.n_removed <= len(passage) + 40 and r.n_spans == 1 for i, r in got.items() if i not in whole)
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_sorted_suffixes_give_what_comparing_gives(documents, keep_first, monkeypatch):
+    rng = random.Random(7)
+    passage, long = words(rng, 200), words(rng, 900)
+    texts = [*ODD, *[words(rng, 20) + passage + words(rng, 50) for _ in range(9)], long, long[:2000] + " new words " + long[2000:], "ab" * 500, "x" * 900, "x" * 700 + "y"]
+    removed = lambda: {i: (r.n_removed, r.n_spans, bytes(r.kept)) for i, r in collected(repeated_text.remove_repeats(documents(texts), keep_first=keep_first)).items()}
+    compared = removed()
+    monkeypatch.setattr(repeated_text, "ANCHOR_LIMIT", 0)
+    assert removed() == compared
+
+
 def test_token_files_round_trip(spark, documents, tokenizer, tmp_path):
     texts = ODD + ["It's <|endoftext|> 12 don't ΣΑΣ x\x1cy", "third 'sea ́a"]
     token_files.write_token_files(documents(texts), str(tmp_path / "ids"), tokenizer, end_id=2)
