@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its shard and its slot in it."""
-    return assign_shards(docs)
+    """Give each row its shard and its slot in it. The slots keep the training order."""
+    return assign_shards(docs, as_written=True)
 
 
 STAGES = [

@@ -55,6 +55,7 @@ def running_total(
     order: str,
     per_group: Callable[[DataFrame], DataFrame] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same ``group`` that come earlier.
 
@@ -62,11 +63,14 @@ def running_total(
     same on every run, and rows equal in it follow the order of ``value``. Each
     group is cut into buckets by that hash. The buckets' sums give every bucket its
     start, so that a group with a third of all rows still spreads over many tasks.
+    For an order that means something, ``bucket`` gives each row's bucket: few rows
+    each, sorted like the rows themselves. ``order`` then only counts within a bucket.
     ``group`` must not be NULL. ``per_group`` gets one row per group (``group``,
     ``total``) and may return more columns for it; these are added to every row.
     """
-    buckets = max(1, math.ceil(df.count() / rows_per_bucket))
-    bucketed = df.withColumn("bucket", F.pmod(F.col(order), F.lit(buckets)))
+    if bucket is None:
+        bucket = F.pmod(F.col(order), F.lit(max(1, math.ceil(df.count() / rows_per_bucket))))
+    bucketed = df.withColumn("bucket", bucket)
     sums = stage(bucketed.groupBy(group, "bucket").agg(F.sum(value).alias("sum")), "bucket-sums")
     totals = sums.groupBy(group).agg(F.sum("sum").alias("total"))
     earlier = F.sum("sum").over(_before(group).orderBy("bucket"))

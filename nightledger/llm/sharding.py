@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.frames import pack, running_total, unpack
+from nightledger.llm.frames import ROWS_PER_BUCKET, pack, running_total, unpack
 
 SHARDS = 8
 
@@ -43,13 +43,16 @@ def shard_of(key: Column, shards: int = SHARDS) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text", as_written: bool = False) -> DataFrame:
     """Add ``size``, ``text_crc32``, ``shard``, ``slot`` and ``grown_shard`` to each row.
 
     ``slot`` numbers a shard's rows from 0 without gaps. ``grown_shard`` is the
     shard with one more shard in use. A NULL text counts as empty; the size is its
     bytes and one for the end. Repeated rows go to the same shard, each with a slot
     of its own. Input columns named like an added one are replaced.
+
+    Slots follow a hash of key and text. With ``as_written``, they follow the order in
+    which Spark wrote the rows: ``docs`` must then be read from its Parquet files.
     """
     data = F.coalesce(docs[text], F.lit(""))
     rows = pack(
@@ -58,8 +61,16 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
         text_crc32=F.crc32(data.cast("binary")),
         shard=shard_of(docs[key], shards),
         grown_shard=shard_of(docs[key], shards + 1),
-        place=F.xxhash64(docs[key], docs[text]),
         one=F.lit(1).cast("long"),
+        **(_written_place(docs) if as_written else {"place": F.xxhash64(docs[key], docs[text])}),
     )
-    numbered = running_total(rows, "shard", "one", "place").withColumnRenamed("before", "slot")
+    numbered = running_total(rows, "shard", "one", "place", bucket=F.col("stretch") if as_written else None).withColumnRenamed("before", "slot")
     return unpack(numbered, docs.columns, "size", "text_crc32", "shard", "slot", "grown_shard")
+
+
+def _written_place(docs: DataFrame) -> dict[str, Column]:
+    """Each row's place in its file, and the stretch of the file it is in. Files are in the order of their part numbers."""
+    file = docs.metadataColumn("_metadata")
+    name, place = file["file_name"], file["row_index"]
+    part = F.coalesce(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    return {"place": place, "stretch": F.struct(part.alias("part"), name.alias("name"), F.floor(place / ROWS_PER_BUCKET).alias("number"))}

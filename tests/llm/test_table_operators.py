@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from nightledger.llm import mixing, sharding, url_rules, warc
+from nightledger.llm.frames import stage
 
 
 def test_mix_meets_its_targets(documents):
@@ -56,6 +57,21 @@ def test_more_shards_take_rows_only_into_the_new_one(documents):
         assert slots == list(range(len(slots))) and 280 < len(slots) < 480
 
 
+def test_slots_keep_the_training_order(spark, documents, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 7)
+    docs = documents(["some words of text"] * 2000, ["early", "late"] * 1000)
+    ordered = corpus_pipeline.shard(spark, stage(docs.repartition(5).orderBy(-docs.doc_id), "ordered"), "").collect()
+    mixed = stage(mixing.mix_documents(docs, (mixing.Schedule(2, 0), mixing.Schedule(0, 2))), "mixed")
+    sharded = corpus_pipeline.shard(spark, mixed, "").collect()
+    for shard in range(8):
+        ids = [r.doc_id for r in sorted((r for r in ordered if r.shard == shard), key=lambda r: r.slot)]
+        assert ids == sorted(ids, reverse=True) and len(ids) > 150
+        sources = [r.source for r in sorted((r for r in sharded if r.shard == shard), key=lambda r: r.slot)]
+        assert sources[:50].count("early") > 35 and sources[-50:].count("late") > 35
+
+
 def test_archives_read_back_every_page(spark, tmp_path):
     long = "<p>été</p>" * 20
     bodies = [long, None, "", "short", "short", long, long + "x", long]
