@@ -81,9 +81,10 @@ def sampled_store_margin(report: DataFrame, fraction: float = 0.2, seed: int = 1
     In every store, a row's chance ``pi`` of being taken is ``fraction`` times its
     absolute margin over the store's mean one, between a quarter of ``fraction``
     and 1. Bulk orders, which dominate the spread, are thus nearly always in. The
-    Horvitz-Thompson total is ``sum(margin / pi)`` over the sample, with unbiased
-    variance ``sum((1 - pi) / pi^2 * margin^2)``; the bounds are ``z`` standard
-    errors either side, widened by the rounding allowance of a floating-point sum.
+    Horvitz-Thompson total is ``sum(margin / pi)`` over the sample. Its variance is
+    ``sum((1 - pi) / pi * margin^2)`` over all rows, so that a store of which no row
+    was taken still has a row, with bounds. These are ``z`` standard errors either
+    side, widened by the rounding allowance of a floating-point sum.
     """
     rows = report.where(report.SalePrice.isNotNull() & report.buyPrice.isNotNull()).select(
         "locationCode", (F.col("SalePrice") - F.col("buyPrice")).alias("margin")
@@ -92,12 +93,12 @@ def sampled_store_margin(report: DataFrame, fraction: float = 0.2, seed: int = 1
     keyed = rows.join(means, rows.locationCode.eqNullSafe(means.locationCode), "inner").drop(means.locationCode)
     relative = F.coalesce(F.try_divide(F.abs("margin"), F.col("_mean")), F.lit(0.0))
     keyed = keyed.withColumn("_pi", F.least(F.lit(1.0), F.lit(fraction) * F.greatest(F.lit(0.25), relative)))
-    sample = keyed.where(F.rand(seed) < F.col("_pi"))
+    keyed = keyed.withColumn("_taken", F.rand(seed) < F.col("_pi"))
     pi = F.col("_pi")
-    per_store = sample.groupBy("locationCode").agg(
-        F.count(F.lit(1)).alias("sampledRows"),
-        F.sum(F.col("margin") / pi).alias("estimate"),
-        F.sum((F.lit(1.0) - pi) / (pi * pi) * F.col("margin") * F.col("margin")).alias("_var"),
+    per_store = keyed.groupBy("locationCode").agg(
+        F.count_if("_taken").alias("sampledRows"),
+        F.sum(F.when(F.col("_taken"), F.col("margin") / pi).otherwise(0.0)).alias("estimate"),
+        F.sum((F.lit(1.0) - pi) / pi * F.col("margin") * F.col("margin")).alias("_var"),
         F.sum(F.abs(F.col("margin")) / pi).alias("_abs"),
     )
     half = F.lit(z) * F.sqrt(F.col("_var")) + F.lit(1e-9) * F.col("_abs")

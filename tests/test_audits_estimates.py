@@ -114,3 +114,12 @@ def test_sampled_margin_bounds_cover_truth(spark, odd):
     est = estimates.sampled_store_margin(rep, seed=random.Random(5).randint(1, 1000)).collect()
     covered = sum(1 for r in est if r.lowerBound <= truth[r.locationCode] <= r.upperBound)
     assert covered >= 0.9 * len(est)
+
+
+def test_sampled_margin_keeps_the_smallest_stores(spark):
+    rows = [(f"S{i}", 10.0 + i, 4.0) for i in range(40)] + [(None, 3.0, 5.0)]
+    est = estimates.sampled_store_margin(spark.createDataFrame(rows, "locationCode string, SalePrice double, buyPrice double")).collect()
+    truth = {code: sale - buy for code, sale, buy in rows}
+    assert len(est) == len(rows) and {r.locationCode for r in est} == set(truth)
+    assert all(r.lowerBound <= truth[r.locationCode] <= r.upperBound for r in est)
+    assert 0 < sum(r.sampledRows for r in est) < len(rows)
