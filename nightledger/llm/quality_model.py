@@ -8,6 +8,7 @@ table look-ups and additions.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -46,7 +47,7 @@ def features_of(text: str | None) -> list[float]:
     chars = sum(map(len, words))
     lines = [line for line in data.split(b"\n") if line.strip()]
     share = lambda marks: count[list(marks)].sum() / chars
-    distinct = set(words)
+    times = Counter(words)
     return [
         float(np.log1p(len(words))),
         chars / len(words),
@@ -56,8 +57,8 @@ def features_of(text: str | None) -> list[float]:
         count[48:58].sum() / chars,
         share(b".,;:"),
         share(b"!?"),
-        len(distinct) / len(words) ** 0.8,
-        words.count(words[len(words) // 2]) / len(words),
+        len(times) / len(words) ** 0.8,
+        max(times.values()) / len(words),
         float(np.log1p(len(words) / len(lines))),
         1 - len(set(lines)) / len(lines),
     ]

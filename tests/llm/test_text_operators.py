@@ -186,6 +186,11 @@ def test_quality_model_predicts_held_out_documents(spark, documents):
     assert quality_model.score_quality(documents(texts), labels.limit(0)).where("score <> 0.5").count() == 0
 
 
+def test_top_word_is_the_most_frequent_one_wherever_it_stands():
+    measured = dict(zip(quality_model.FEATURES, quality_model.features_of("buy buy buy a b c d e f g"), strict=True))
+    assert measured["top_word"] == 0.3
+
+
 def test_word_encoder_agrees_with_the_tokenizer_while_it_forgets_words(tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
     rng = random.Random(5)
