@@ -6,10 +6,10 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.llm import decontamination, mixing, quality_model, quality_rules, repeated_text, sharding, simhash, token_files, url_rules, warc
+from nightledger.llm import decontamination, mixing, quality_model, quality_rules, repeated_text, secret_scan, sharding, simhash, token_files, url_rules, warc
 from nightledger.session import fresh_dir
 
 
@@ -81,3 +81,15 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left without it."""
     docs = repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_first=False)
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds a secret, how many of each form, and a digest of those found by their form."""
+    rows = secret_scan.scan_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    formed = F.filter("spans", lambda s: s.kind != secret_scan.NOVEL)
+    return rows.select("doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
