@@ -90,6 +90,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     formed = F.filter("spans", lambda s: s.kind != secret_scan.NOVEL)
-    return rows.select("doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return rows.select("doc_id", *map(number, secret_scan.KINDS), F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,8 +1,10 @@
 """Secrets found by form and by novelty. All credentials and keys here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
+from nightledger.llm.queries import secret_spans
 from nightledger.llm.secret_scan import scan_secrets
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -70,3 +72,14 @@ def test_frequent_identifiers_are_no_secrets(documents):
     assert spans(documents(texts), texts)[5] == []
     assert spans(documents(texts[5:]), texts[5:])[0] == [("novel", name)]
     assert scan_secrets(documents([])).count() == 0
+
+
+def test_spans_of_a_folder_of_documents(spark, documents, tmp_path):
+    secret = random_string(32, 1)
+    documents([f"private {secret}", "a token=abcdef " + "f" * 30, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in secret_spans(spark, str(tmp_path)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert (rows[0].n_assign, rows[0].n_novel, rows[0].base_sha256, rows[0].spans) == (0, 1, digest(""), "novel:8:40")
+    assert (rows[1].n_assign, rows[1].n_access, rows[1].n_hex) == (1, 0, 1)
+    assert rows[1].spans == "assign:2:14,hex:15:45" and rows[1].base_sha256 == digest(rows[1].spans)
+    assert rows[2].spans == ""
