@@ -25,9 +25,10 @@ def return_chain_roots(src: Sources) -> DataFrame:
     """``customerOrderId, rootOrderId, depth, outcome`` for every return id.
 
     ``outcome`` is ``sale`` when the root has a header row, ``missing_parent``
-    when it has none, ``no_parent`` for a return whose parent is NULL (root
-    NULL, depth 0) and ``cycle`` when a path revisits an id (root and depth
-    NULL). An id with several parents gives one row per path.
+    when it has none, and ``no_parent`` when the path ends at a NULL parent, of the
+    first return or a later one (root NULL, depth the number of parents before it).
+    ``cycle`` says that a path revisits an id (root and depth NULL). An id with
+    several parents, NULL among them or not, gives one row per path.
     """
     co = src.customer_order
     links = (
@@ -39,8 +40,8 @@ def return_chain_roots(src: Sources) -> DataFrame:
         .distinct()
     )
     known = co.select(F.col("customerOrderId").alias("_known")).distinct()
-    onward = links.where(F.col("parent").isNotNull()).select(
-        F.col("child").alias("current"), F.col("parent").alias("next")
+    onward = links.select(
+        F.col("child").alias("current"), F.col("parent").alias("next"), F.lit(True).alias("linked")
     )
 
     results = [
@@ -61,7 +62,15 @@ def return_chain_roots(src: Sources) -> DataFrame:
     while not active.isEmpty():
         # Written once per round; what ended, looped or goes on is read from it.
         step = active.join(onward, "current", "left").checkpoint()
-        ended = step.where(F.col("next").isNull()).drop("next")
+        ended = step.where(F.col("linked").isNull())
+        results.append(
+            step.where(F.col("linked") & F.col("next").isNull()).select(
+                "customerOrderId",
+                F.lit(None).cast("bigint").alias("rootOrderId"),
+                "depth",
+                F.lit(NO_PARENT).alias("outcome"),
+            )
+        )
         results.append(
             ended.join(known, ended.current == known._known, "left").select(
                 "customerOrderId",

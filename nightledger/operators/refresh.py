@@ -55,6 +55,12 @@ def refresh_scope(src: Sources, day: dt.date) -> DataFrame:
     )
 
 
+def removed_orders(src: Sources, day: dt.date) -> DataFrame:
+    """``customerOrderId, returnsOnly``: whose stored rows a refresh removes, and whether only those of returns."""
+    scope = refresh_scope(src, day)
+    return scope.select("customerOrderId", (F.col("reason") == PARENT_CHANGED).alias("returnsOnly"))
+
+
 def remove_changed(previous: DataFrame, src: Sources, day: dt.date) -> DataFrame:
     """Previous report rows that survive the refresh of ``day``.
 

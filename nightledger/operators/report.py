@@ -158,14 +158,17 @@ def report_lines(
     for part in parts[1:]:
         lines = lines.unionByName(part)
 
-    details = src.customer_order_details.select("locationPartStockId")
-    lines = salted_join(
-        lines,
-        stock_parts(src),
-        "locationPartStockId",
-        hot_keys(details, "locationPartStockId"),
-        salt_columns=["lineDetailId", "customerOrderId", "originDetailId"],
-    )
+    if changed_day is None and order_ids is None:
+        details = src.customer_order_details.select("locationPartStockId")
+        lines = salted_join(
+            lines,
+            stock_parts(src),
+            "locationPartStockId",
+            hot_keys(details, "locationPartStockId"),
+            salt_columns=["lineDetailId", "customerOrderId", "originDetailId"],
+        )
+    else:  # few lines: not worth a count over all of them, adaptive execution splits what is skewed
+        lines = lines.join(stock_parts(src), "locationPartStockId")
 
     special = tuple(c for c in channels if c != STOCK)
     chains = sourcing(src, special)

@@ -78,7 +78,7 @@ def run_step_log(spark: SparkSession, location: str, clock=None) -> DataFrame:
     """Run one full rebuild and return the progress markers it appended."""
     store = ReportStore(spark, fresh_dir(spark, "eod-report"))
     kwargs = {} if clock is None else {"clock": clock}
-    run_report(store, _src(spark, location), FULL, **kwargs)
+    run_report(store, _src(spark, location), FULL, by_branch=True, **kwargs)
     return store.run_log()
 
 

@@ -12,12 +12,16 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.functions.codes import ELIGIBLE_ORDER_CODES
 from nightledger.functions.dates import business_date as yesterday
 from nightledger.operators.maintenance import WidthError, by_position, migrate_report
-from nightledger.operators.refresh import refresh_report, refresh_scope
+from nightledger.operators.orders import CHANNELS, KINDS
+from nightledger.operators.reach import reached_orders
+from nightledger.operators.refresh import removed_orders
 from nightledger.operators.report import build_report
+from nightledger.session import shared_dir
 from nightledger.sources.store import ReportStore, Version, new_run_id
 from nightledger.sources.tables import Sources
 
@@ -65,23 +69,21 @@ class RunResult:
 def _run(
     store: ReportStore,
     mode: str,
-    make_rows: Callable[[], tuple[DataFrame, set[int] | None]],
+    stage: Callable[[str, StepLog], Version],
     business_date: dt.date | None,
     clock: Callable[[], dt.datetime],
-    run_id: str | None,
+    run_id: str | None = None,
 ) -> RunResult:
-    """Stage and commit what ``make_rows`` returns: rows, and the order ranges they replace."""
+    """Commit the version that ``stage`` writes, and log the run's progress up to where it got."""
     run_id = run_id or new_run_id()
     log = StepLog(run_id, clock)
     try:
-        report, replaced = make_rows()
         log.mark(1)
-        staged, rows = store.stage(report, run_id, replaced)
-        log.mark(2, 3, 4, 5, 6, 7)
+        staged = stage(run_id, log)
+        log.mark(*range(len(log.rows) + 1, 8))
         committed = store.commit(staged, mode, business_date, clock())
-        log.mark(8, 9, 10, 11, 12)
-        log.mark(13)
-        return RunResult(run_id, mode, committed, rows, business_date, list(log.rows))
+        log.mark(*range(8, 14))
+        return RunResult(run_id, mode, committed, committed.row_count, business_date, list(log.rows))
     finally:
         store.append_run_log(log.rows)
 
@@ -94,24 +96,61 @@ def run_report(
     clock: Callable[[], dt.datetime] = utc_now,
     run_id: str | None = None,
     eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES,
+    by_branch: bool = False,
+    publish: bool = False,
 ) -> RunResult:
     """Refresh the stored report: ``full`` rebuilds every row, ``incremental``
     replaces the orders changed on ``business_date`` (default: yesterday, UTC).
     Both record that date as the one the report is complete through.
 
-    Any other mode raises :class:`ValueError` before anything is read or written.
+    A full run writes all branches in one pass, and their progress markers follow it.
+    With ``by_branch`` it writes them one after the other, each followed by its own marker;
+    this takes about three times as long. With ``publish``, an incremental run also lists
+    the rows that it changed (see :meth:`ReportStore.changes`). Any other mode raises
+    :class:`ValueError` before anything is read or written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     day = business_date or yesterday()
-    if mode == FULL:
-        return _run(store, FULL, lambda: (build_report(src, eligible=eligible), None), day, clock, run_id)
 
-    def refreshed() -> tuple[DataFrame, set[int]]:
-        ranges = store.ranges_of(refresh_scope(src, day))
-        return refresh_report(store.read(ranges), src, day, eligible), ranges
+    def whole(run: str, log: StepLog) -> Version:
+        if not by_branch:
+            return store.stage(build_report(src, eligible=eligible), run)
+        branches = [build_report(src, (kind,), (channel,), eligible) for kind in KINDS for channel in CHANNELS]
+        return store.stage(branches, run, lambda: log.mark(len(log.rows) + 1))
+
+    def changed(run: str, log: StepLog) -> Version:
+        return store.stage_changes(build_report(src, eligible=eligible, changed_day=day), removed_orders(src, day), run, publish)
+
+    result = _run(store, mode, whole if mode == FULL else changed, day, clock, run_id)
+    if mode == INCREMENTAL:
+        store.merge_layers(clock())
+    return result
+
+
+def run_source_refresh(
+    store: ReportStore,
+    before: Sources,
+    after: Sources,
+    business_date: dt.date | None = None,
+    clock: Callable[[], dt.datetime] = utc_now,
+    publish: bool = False,
+) -> RunResult:
+    """Bring the report from the sources ``before`` to the sources ``after``, whatever changed in them.
+
+    Only orders that an added or deleted row of any table can reach are rebuilt. Their
+    ids are kept with the new version (:meth:`ReportStore.rebuilt_orders`). All other
+    orders keep their stored rows.
+    """
+
+    def changed(run: str, log: StepLog) -> Version:
+        reached = reached_orders(before, after).checkpoint()
+        return store.stage_changes(build_report(after, order_ids=reached), reached.withColumn("returnsOnly", F.lit(False)), run, publish)
 
-    return _run(store, INCREMENTAL, refreshed, day, clock, run_id)
+    shared_dir(store.spark)
+    result = _run(store, "sources", changed, business_date, clock)
+    store.merge_layers(clock())
+    return result
 
 
 def run_catch_up(
@@ -152,8 +191,7 @@ def record_baseline(
 ) -> Version:
     """Store an existing report as the live version (e.g. when adopting a report
     built elsewhere), recording the business date it is complete through."""
-    run_id = new_run_id()
-    staged, _ = store.stage(report, run_id)
+    staged = store.stage(report, new_run_id())
     return store.commit(staged, "import", business_date, clock())
 
 
@@ -161,11 +199,10 @@ def run_migration(spark: SparkSession, old: DataFrame, target_root: str) -> Repo
     """Migrate an old 23-column report into a new store at ``target_root``.
 
     The old report is read, never modified. The migrated rows are written with
-    the lookup layout, and the empty run-log table is created.
+    the lookup layout, beside an empty run-log table.
     """
     store = ReportStore(spark, target_root)
     record_baseline(store, migrate_report(old), None)
-    store.create_run_log()
     return store
 
 
@@ -190,4 +227,5 @@ __all__ = [
     "run_catch_up",
     "run_migration",
     "run_report",
+    "run_source_refresh",
 ]

@@ -13,13 +13,13 @@ def customer_report_lookup(
 ) -> DataFrame:
     """Every stored report row of ``customer_id`` (or of ``order_id``).
 
-    The equality filter reaches the Parquet scan: order ids skip whole files
-    and row groups by their min/max statistics (the report is range-laid-out
-    by order id), customer ids skip row groups through the bloom filter.
+    Only the order ranges that hold such rows are opened: the customer index names
+    those of a customer, and an order lies in one. Within them the equality filter reaches
+    the scan, where row groups are skipped by their statistics and bloom filters.
     """
     if (customer_id is None) == (order_id is None):
         raise ValueError("give exactly one of customer_id or order_id")
-    df = store.read()
     if customer_id is not None:
-        return df.where(F.col("customerId") == F.lit(customer_id).cast("bigint"))
-    return df.where(F.col("customerOrderId") == F.lit(order_id).cast("bigint"))
+        return store.read(store.ranges_of_customer(customer_id)).where(F.col("customerId") == F.lit(customer_id).cast("bigint"))
+    start = order_id // store.orders_per_range * store.orders_per_range
+    return store.read({start}).where(F.col("customerOrderId") == F.lit(order_id).cast("bigint"))

@@ -7,7 +7,7 @@ Every column is nullable: the sources promise very little.
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 # Spark DDL of the twelve source tables, keyed by table (and file) name.
 SOURCE_DDL: dict[str, str] = {
@@ -68,10 +68,11 @@ RUN_LOG_DDL = (
     "runId string, step int, modifiedDate timestamp_ntz, code string, description string"
 )
 
-# One row per committed report version; the newest row lists the parts of the live report.
+# One row per committed report version: the folder that describes it, and the version from
+# which on the customer index is kept.
 COMMIT_LOG_DDL = (
-    "version bigint, runId string, path string, mode string, businessDate date, "
-    "committedAt timestamp_ntz, rowCount bigint"
+    "version bigint, runId string, folder string, mode string, businessDate date, "
+    "committedAt timestamp_ntz, rowCount bigint, indexedFrom bigint, published boolean"
 )
 
 
@@ -108,5 +109,4 @@ SOURCE_SCHEMAS: dict[str, StructType] = {t: schema_of(d) for t, d in SOURCE_DDL.
 REPORT_SCHEMA: StructType = schema_of(REPORT_DDL)
 REPORT_COLUMNS: tuple[str, ...] = tuple(f.name for f in REPORT_SCHEMA.fields)
 RUN_LOG_SCHEMA: StructType = schema_of(RUN_LOG_DDL)
-PART_SCHEMA: StructType = schema_of("orderRange bigint, path string, rowCount bigint")
-COMMIT_LOG_SCHEMA: StructType = schema_of(COMMIT_LOG_DDL).add("parts", ArrayType(PART_SCHEMA))
+COMMIT_LOG_SCHEMA: StructType = schema_of(COMMIT_LOG_DDL)

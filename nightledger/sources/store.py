@@ -1,94 +1,96 @@
-"""The stored report: immutable parts, a commit log and the run log.
-
-The report is cut into ranges of order ids. A run writes only the ranges it
-changes, to a folder of its own (``versions/v<n>-<runId>-<attempt>``); only after
-that write succeeds does it append one row to the commit log, which lists the
-parts of the new version: those just written, and the untouched ones of earlier
-versions. Readers take the newest committed version, so a run that fails at any
-point leaves the previous report readable and unchanged. Appends to the commit
-log and the run log are ordinary Spark appends of new files; nothing is
-rewritten in place.
-
-Parts are laid out for lookups: an order id lies in one range, rows are sorted by
-``customerOrderId`` (row groups cover narrow id ranges, so an id lookup skips most
-of them through Parquet statistics), and ``customerId`` gets a Parquet bloom
-filter so a customer lookup skips row groups without the id.
+"""The stored report: ranges of orders, layers of changes, and the logs of versions and runs.
+
+A full run writes the whole report, cut into ranges of order ids. A refresh writes
+only a layer: the rows it adds, and the ids whose earlier rows no longer count. Readers
+leave those rows out. When layers pile up, :meth:`ReportStore.merge_layers` writes the
+ranges that have them anew.
+
+Each run writes to a folder of its own, then appends one row to the commit log.
+Readers take the newest committed version, so a run that fails at any point leaves the
+previous report readable and unchanged. A version's folder holds
+
+* ``rows``: report rows, one subfolder per range, sorted by order for lookups, with
+  Parquet bloom filters;
+* ``removed``: ids whose rows in earlier folders no longer count;
+* ``customers``: how many rows each customer gained or lost in each range;
+* ``ranges``: one row per range of the report, with what became of it and the folders
+  that hold its rows.
+
+A range's rows are found through its row in ``ranges``. Only that much reaches the
+driver, about as much as Spark lists files to read them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from nightledger.schemas import COMMIT_LOG_SCHEMA, PART_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
+from nightledger.functions.codes import YES, code_is
+from nightledger.operators.differences import bag_difference
+from nightledger.schemas import COMMIT_LOG_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
 
 LOOKUP_SORT = ("customerOrderId", "customerId")
 BLOOM_COLUMNS = ("customerId", "customerOrderId")
 # Order ids of one range, and of the slices in which its rows are written.
 ORDERS_PER_RANGE = 1 << 18
 ORDERS_PER_SLICE = 1 << 14
+# Rows without an order id have a range of their own.
+NO_ORDER = -1
+# Folders that the rows of one range may be spread over before they are merged.
+MAX_LAYERS = 8
 
+KEPT, REWRITTEN, EMPTIED = "kept", "rewritten", "emptied"
+PARTS = "array<struct<folder:string,hasRows:boolean>>"
+RANGES = f"rangeStart bigint, rowsBefore bigint, rowsAfter bigint, outcome string, parts {PARTS}"
+REMOVED = "customerOrderId bigint, returnsOnly boolean, storedVersion bigint"
+CUSTOMERS = "customerId bigint, rangeStart bigint, gained bigint, lost bigint"
 
-@dataclass(frozen=True)
-class Part:
-    order_range: int
-    path: str
-    row_count: int
+
+class StaleVersionError(RuntimeError):
+    """Another run has committed since this version was staged."""
 
 
 @dataclass(frozen=True)
 class Version:
     version: int
-    path: str
+    folder: str
     run_id: str
-    business_date: dt.date | None
-    row_count: int | None
-    parts: tuple[Part, ...] = ()
+    row_count: int
+    indexed_from: int
+    business_date: dt.date | None = None
+    published: bool = False
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def order_range(order_id: Column, size: int = ORDERS_PER_RANGE) -> Column:
-    """The range of ids that holds an order; rows without an order id form range -1."""
-    return F.coalesce(F.floor(order_id / size), F.lit(-1)).cast("bigint")
-
-
-def write_for_lookup(df: DataFrame, path: str) -> None:
-    """Write ``df`` by order range, sorted, with Parquet bloom filters on the lookup columns.
-
-    The slices are fixed by the id, so the rows are worked out once: no pass is
-    needed to find the bounds.
-    """
-    ranged = df.withColumn("orderRange", order_range(F.col("customerOrderId")))
-    sliced = ranged.repartition(order_range(F.col("customerOrderId"), ORDERS_PER_SLICE))
-    writer = sliced.sortWithinPartitions("orderRange", *LOOKUP_SORT).write.partitionBy("orderRange")
-    for col in BLOOM_COLUMNS:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
-    writer.parquet(path)
+def order_range(order_id: Column, size: int) -> Column:
+    """The first id of the range that holds an order."""
+    return F.coalesce(F.floor(order_id / size) * size, F.lit(NO_ORDER)).cast("bigint")
 
 
 class ReportStore:
     """A report kept as committed versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=REPORT_SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, orders_per_range: int = ORDERS_PER_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self._ensure(self.commits_path, COMMIT_LOG_SCHEMA)
-        self._ensure(self.run_log_path, RUN_LOG_SCHEMA)
-
-    def _ensure(self, path: str, schema) -> None:
-        """Create an empty log table at ``path`` unless one is there."""
-        if self._read_optional(path, schema) is None:
-            self.spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
+        self.schema = REPORT_SCHEMA
+        self.orders_per_range = orders_per_range
+        self.made: list[str] = []  # folders that this object has begun to write
+        for path, schema in ((self.commits_path, COMMIT_LOG_SCHEMA), (self.run_log_path, RUN_LOG_SCHEMA)):
+            try:
+                spark.read.schema(schema).parquet(path)
+            except AnalysisException:  # the log does not exist yet
+                self._append([], schema, path)
 
     @property
     def commits_path(self) -> str:
@@ -98,85 +100,145 @@ class ReportStore:
     def run_log_path(self) -> str:
         return f"{self.root}/run_log"
 
-    def _read_optional(self, path: str, schema) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+    def _append(self, rows: list[tuple], schema: StructType, path: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    def _table(self, folders: Iterable[str], name: str, schema: str | StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/versions/{folder}/{name}" for folder in folders])
+
+    # Versions ------------------------------------------------------------------
 
     def commits(self) -> DataFrame:
-        df = self._read_optional(self.commits_path, COMMIT_LOG_SCHEMA)
-        if df is None:
-            return self.spark.createDataFrame([], COMMIT_LOG_SCHEMA)
-        return df
+        return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.commits_path)
 
     def current(self) -> Version | None:
         """The newest committed version, or None before the first commit."""
-        df = self._read_optional(self.commits_path, COMMIT_LOG_SCHEMA)
-        if df is None:
-            return None
-        row = df.orderBy(F.col("version").desc(), F.col("committedAt").desc()).limit(1).collect()
-        if not row:
-            return None
-        r = row[0]
-        parts = tuple(Part(p.orderRange, p.path, p.rowCount) for p in r.parts)
-        return Version(r.version, r.path, r.runId, r.businessDate, r.rowCount, parts)
+        row = self.commits().orderBy(F.desc("version")).first()
+        return self._version(row) if row else None
 
-    def read(self, ranges: set[int] | None = None) -> DataFrame:
-        """The live report, or its rows of some order ranges; empty before the first commit."""
-        cur = self.current()
-        paths = [p.path for p in cur.parts if ranges is None or p.order_range in ranges] if cur else []
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _version(self, row) -> Version:
+        return Version(row.version, row.folder, row.runId, row.rowCount, row.indexedFrom, row.businessDate, row.published)
 
-    def ranges_of(self, orders: DataFrame) -> set[int]:
-        """The order ranges that hold the ids in column ``customerOrderId``."""
-        found = orders.select(order_range(F.col("customerOrderId")).alias("r")).distinct()
-        return {row.r for row in found.collect()}  # one row per range at most
+    def version(self, number: int) -> Version:
+        return self._version(self.commits().where(F.col("version") == number).first())
 
-    def stage(self, rows: DataFrame, run_id: str, replaced: set[int] | None = None) -> tuple[Version, int]:
-        """Write ``rows`` as part of a new, not yet visible version.
+    def ranges(self, version: Version | None = None) -> DataFrame:
+        """``rangeStart, rowsBefore, rowsAfter, outcome`` and ``parts`` of a version's ranges.
 
-        They take the place of the order ranges in ``replaced``, by default of the
-        whole report. The other ranges' files are carried over as they are.
+        A range that lost its last row is shown by the version that emptied it only.
         """
-        cur = self.current()
-        number = 1 if cur is None else cur.version + 1
-        # Each attempt has a folder of its own, so a run that was stopped can be repeated.
-        path = f"{self.root}/versions/v{number:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
-        write_for_lookup(rows, path)
-        files = self.spark.read.schema(StructType(self.schema.fields + [PART_SCHEMA["orderRange"]])).parquet(path)
-        written = files.groupBy("orderRange").count().collect()
-        kept = [p for p in cur.parts if p.order_range not in replaced] if cur and replaced is not None else []
-        parts = kept + [Part(r["orderRange"], f"{path}/orderRange={r['orderRange']}", r["count"]) for r in written]
-        total = sum(p.row_count for p in parts)
-        return Version(number, path, run_id, None, total, tuple(parts)), total
-
-    def commit(
-        self,
-        version: Version,
-        mode: str,
-        business_date: dt.date | None,
-        committed_at: dt.datetime,
-    ) -> Version:
-        """Make a staged version the live report (one appended commit row)."""
-        row = [
-            (
-                version.version,
-                version.run_id,
-                version.path,
-                mode,
-                business_date,
-                committed_at,
-                version.row_count,
-                [(p.order_range, p.path, p.row_count) for p in version.parts],
-            )
-        ]
-        self.spark.createDataFrame(row, COMMIT_LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits_path)
-        return replace(version, business_date=business_date)
+        version = version or self.current()
+        if version is None:
+            return self.spark.createDataFrame([], RANGES)
+        return self._table([version.folder], "ranges", RANGES)
+
+    # Reading -------------------------------------------------------------------
+
+    def read(self, ranges: set[int] | None = None, version: Version | None = None) -> DataFrame:
+        """The live report (or another version), or its rows of some order ranges; empty before the first commit."""
+        return self._stored(ranges, version).select(*self.schema.names)
+
+    def _stored(self, ranges: set[int] | None = None, version: Version | None = None) -> DataFrame:
+        """The report's rows with ``storedVersion``, the version that wrote them."""
+        stored = StructType(list(self.schema.fields)).add("storedVersion", LongType())
+        version = version or self.current()
+        parts = self.ranges(version).where("rowsAfter > 0").select("rangeStart", "parts").collect() if version else []
+        paths, layers = [], set()
+        for row in parts:
+            if ranges is None or row.rangeStart in ranges:
+                paths += [f"{part.folder}/rows/rangeStart={row.rangeStart}" for part in row.parts if part.hasRows]
+                layers.update(part.folder for part in row.parts[1:])
+        if not paths:
+            return self.spark.createDataFrame([], stored)
+        if ranges is None and not layers and all(row.parts[0].folder == version.folder for row in parts):
+            paths = [f"{version.folder}/rows"]  # all of one folder
+        rows = self.spark.read.schema(stored).parquet(*[f"{self.root}/versions/{path}" for path in paths])
+        return self._without(rows, self._table(sorted(layers), "removed", REMOVED)) if layers else rows
+
+    def _without(self, rows: DataFrame, removed: DataFrame) -> DataFrame:
+        """``rows`` less those that a later version has removed."""
+        last = removed.groupBy(F.col("customerOrderId").alias("removedId")).agg(
+            F.max(F.when(~F.col("returnsOnly"), F.col("storedVersion"))).alias("removedIn"),
+            F.max("storedVersion").alias("returnsRemovedIn"),
+        )
+        gone = F.when(code_is("returnOrderInd", YES), F.col("returnsRemovedIn")).otherwise(F.col("removedIn")) > F.col("storedVersion")
+        return rows.join(last, (F.col("customerOrderId") == F.col("removedId")) & gone, "left_anti")
+
+    def customer_index(self) -> DataFrame:
+        """``customerId, rangeStart, reportRows``: where each customer's report rows are stored."""
+        version = self.current()
+        if version is None:
+            return self.spark.createDataFrame([], "customerId bigint, rangeStart bigint, reportRows bigint")
+        since = self.commits().where(F.col("version") >= version.indexed_from).select("folder").collect()
+        changes = self._table([row.folder for row in since], "customers", CUSTOMERS)
+        return changes.groupBy("customerId", "rangeStart").agg((F.sum("gained") - F.sum("lost")).alias("reportRows")).where("reportRows > 0")
+
+    def ranges_of_customer(self, customer_id: int) -> set[int]:
+        """The order ranges that hold rows of a customer. The index is sorted, so little of it is read."""
+        found = self.customer_index().where(F.col("customerId") == F.lit(customer_id).cast("bigint"))
+        return {row.rangeStart for row in found.select("rangeStart").collect()}
+
+    # Writing -------------------------------------------------------------------
+
+    def stage(self, rows: DataFrame | Iterable[DataFrame], run_id: str, after_each: Callable[[], None] = lambda: None) -> Version:
+        """Write a whole new report as a version that is not yet visible.
+
+        Given several frames, they are written one after the other, and ``after_each`` is
+        called after each.
+        """
+        base, folder = self._begin(run_id)
+        for piece in [rows] if isinstance(rows, DataFrame) else rows:
+            self._write_rows(piece, folder, _next(base))
+            after_each()
+        return self._finish(base, folder, run_id, self._count(self._written(folder), "gained"))
+
+    def stage_changes(self, added: DataFrame, removed: DataFrame, run_id: str, publish: bool = False) -> Version:
+        """Write a layer as a version that is not yet visible: rows to add, and orders to remove before.
+
+        ``removed`` has ``customerOrderId`` and ``returnsOnly``: whether only the order's
+        rows that are stored as returns go. Only the new rows are written, and of the
+        stored ones only the removed ids' ranges are read. With ``publish``, the version also
+        lists the rows that changed, see :meth:`changes`.
+        """
+        base, folder = self._begin(run_id)
+        path, number = f"{self.root}/versions/{folder}", _next(base)
+        keyed = removed.select("customerOrderId", "returnsOnly", F.lit(number).cast("bigint").alias("storedVersion"))
+        keyed.write.parquet(f"{path}/removed")
+        self._write_rows(added, folder, number)
+
+        removed, written = self._table([folder], "removed", REMOVED), self._written(folder)
+        touched = removed.select(self._range().alias("start")).distinct()
+        stored = self._stored({row.start for row in touched.collect()}, base)
+        ids = removed.groupBy(F.col("customerOrderId").alias("removedId")).agg(F.min("returnsOnly").alias("returnsOnly"))
+        gone = stored.join(ids, (F.col("customerOrderId") == F.col("removedId")) & (~F.col("returnsOnly") | code_is("returnOrderInd", YES)), "left_semi")
+        if publish:
+            bag_difference(gone.select(*self.schema.names), written.select(*self.schema.names)).write.parquet(f"{path}/changes")
+        lost = self._count(gone.withColumn("rangeStart", self._range()), "lost")
+        counts = self._count(written, "gained").unionByName(lost, allowMissingColumns=True)
+        return self._finish(base, folder, run_id, counts, layer=True, published=publish)
+
+    def merge_layers(self, committed_at: dt.datetime, most: int = MAX_LAYERS) -> Version | None:
+        """Write the ranges whose rows are spread over more than ``most`` folders anew.
+
+        The report's rows stay as they are. Returns the new version, or None if no range needs it.
+        """
+        base = self.current()
+        deep = self.ranges(base).where(F.size("parts") > most).select("rangeStart").collect() if base else []
+        if not deep:
+            return None
+        starts, run_id = {row.rangeStart for row in deep}, new_run_id()
+        _, folder = self._begin(run_id)
+        self._write_rows(self.read(starts, base), folder, _next(base))
+        # The index is written whole, so that it needs no earlier folder.
+        index = self.customer_index().select("customerId", "rangeStart", F.col("reportRows").alias("gained"), F.lit(0).cast("bigint").alias("lost"))
+        self._write_customers(index, folder)
+        here = F.array(F.struct(F.lit(folder).alias("folder"), F.lit(True).alias("hasRows")))
+        merged = F.when(F.col("rangeStart").isin(starts), here).otherwise(F.col("parts"))
+        kept = self.ranges(base).where("rowsAfter > 0")
+        kept = kept.select("rangeStart", F.col("rowsAfter").alias("rowsBefore"), "rowsAfter", F.lit(KEPT).alias("outcome"), merged.alias("parts"))
+        kept.coalesce(1).write.parquet(f"{self.root}/versions/{folder}/ranges")
+        merged_version = Version(_next(base), folder, run_id, base.row_count, _next(base), base.business_date)
+        return self.commit(merged_version, "merge", base.business_date, committed_at)
 
     def append_rows(self, rows: DataFrame, committed_at: dt.datetime) -> Version:
         """Commit a version with ``rows`` added, complete through the same date as before.
@@ -185,35 +247,152 @@ class ReportStore:
         cur = self.current()
         if cur is None:
             raise RuntimeError(f"no committed report under {self.root}")
-        staged, _ = self.stage(rows.select(*self.schema.names), new_run_id(), replaced=set())
+        nothing = self.spark.createDataFrame([], "customerOrderId bigint, returnsOnly boolean")
+        staged = self.stage_changes(rows, nothing, new_run_id())
         return self.commit(staged, "append", cur.business_date, committed_at)
 
-    def superseded_parts(self) -> DataFrame:
-        """``path`` of every part that the live report no longer uses.
+    def commit(self, version: Version, mode: str, business_date: dt.date | None, committed_at: dt.datetime) -> Version:
+        """Make a staged version the live report (one appended commit row).
 
-        They serve readers of earlier versions. Nothing here deletes them: that is
-        for whoever knows that these readers have finished.
+        A version that was staged on an older report than the live one is refused: it
+        would undo what was committed in between.
         """
-        commits = self.commits()
-        newest = commits.agg(F.max("version").alias("newest"))
-        last = commits.select("version", F.inline("parts")).groupBy("path").agg(F.max("version").alias("version"))
-        return last.join(newest, F.col("version") < F.col("newest"), "left_semi").select("path")
+        if version.version != _next(self.current()):
+            raise StaleVersionError(f"version {version.version} was staged before the live version was committed")
+        row = (
+            version.version, version.run_id, version.folder, mode, business_date, committed_at,
+            version.row_count, version.indexed_from, version.published,
+        )
+        self._append([row], COMMIT_LOG_SCHEMA, self.commits_path)
+        return replace(version, business_date=business_date)
+
+    def _range(self) -> Column:
+        return order_range(F.col("customerOrderId"), self.orders_per_range)
+
+    def _begin(self, run_id: str) -> tuple[Version | None, str]:
+        """The version to build on, and a new folder. Each attempt has its own, so a stopped run can be repeated."""
+        base = self.current()
+        folder = f"v{_next(base):08d}-{run_id}-{uuid.uuid4().hex[:8]}"
+        self.made.append(folder)
+        return base, folder
+
+    def _write_rows(self, rows: DataFrame, folder: str, number: int) -> None:
+        """Write rows by range. Slices are fixed by the id, so no pass is needed to find their bounds."""
+        stored = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("storedVersion"), self._range().alias("rangeStart"))
+        sliced = stored.repartition(order_range(F.col("customerOrderId"), min(ORDERS_PER_SLICE, self.orders_per_range)))
+        writer = sliced.sortWithinPartitions("rangeStart", *LOOKUP_SORT).write.mode("append").partitionBy("rangeStart")
+        for col in BLOOM_COLUMNS:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
+        writer.parquet(f"{self.root}/versions/{folder}/rows")
+
+    def _written(self, folder: str) -> DataFrame:
+        return self._table([folder], "rows", StructType(list(self.schema.fields)).add("rangeStart", LongType()))
+
+    def _count(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("customerId", "rangeStart").agg(F.count("*").alias(name))
+
+    def _write_customers(self, counts: DataFrame, folder: str) -> None:
+        counts.repartitionByRange("customerId").sortWithinPartitions("customerId").write.parquet(f"{self.root}/versions/{folder}/customers")
+
+    def _finish(self, base: Version | None, folder: str, run_id: str, counts: DataFrame, layer: bool = False, published: bool = False) -> Version:
+        """Write the customer counts and what became of each range."""
+        none = F.lit(0).cast("bigint")
+        numbers = [F.coalesce(name, none).alias(name) if name in counts.columns else none.alias(name) for name in ("gained", "lost")]
+        self._write_customers(counts.select("customerId", "rangeStart", *numbers), folder)
+        changed = self._table([folder], "customers", CUSTOMERS).groupBy("rangeStart").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+
+        before = self.ranges(base).where("rowsAfter > 0").select("rangeStart", F.col("rowsAfter").alias("rowsBefore"), "parts")
+        rows_before, gained = F.coalesce("rowsBefore", F.lit(0)), F.coalesce("gained", F.lit(0))
+        here = F.array(F.struct(F.lit(folder).alias("folder"), (gained > 0).alias("hasRows")))
+        if layer:
+            rows_after, touched = rows_before + gained - F.coalesce("lost", F.lit(0)), F.col("gained").isNotNull()
+            parts = F.when(touched, F.concat(F.coalesce("parts", F.array().cast(PARTS)), here)).otherwise(F.col("parts"))
+        else:
+            rows_after, touched, parts = gained, F.lit(True), here
+        outcome = F.when(rows_after == 0, EMPTIED).when(touched, REWRITTEN).otherwise(KEPT)
+        ranges = before.join(changed, "rangeStart", "full").select(
+            "rangeStart", rows_before.alias("rowsBefore"), rows_after.alias("rowsAfter"), outcome.alias("outcome"),
+            F.when(rows_after > 0, parts).otherwise(F.array().cast(PARTS)).alias("parts"),
+        )
+        ranges.write.parquet(f"{self.root}/versions/{folder}/ranges")
+        total = self._table([folder], "ranges", RANGES).agg(F.sum("rowsAfter")).first()[0] or 0
+        return Version(_next(base), folder, run_id, total, base.indexed_from if layer and base else _next(base), published=published)
+
+    # Changes and clean-up --------------------------------------------------------
+
+    def changes(self, business_date: dt.date) -> DataFrame:
+        """Report rows that the refreshes of a date removed and added, for copies kept elsewhere.
+
+        Each row has all report columns, ``change`` (``delete`` or ``insert``) and ``copies``.
+        Rows that were replaced by equal ones do not appear. A refresh that is repeated
+        publishes only what differs from its first run. The changes become visible with the
+        report itself.
+        """
+        published = self.commits().where(F.col("published") & (F.col("businessDate") == F.lit(business_date))).orderBy("version").select("folder")
+        folders = [row.folder for row in published.collect()]
+        schema = StructType(list(self.schema.fields)).add("copies", LongType())
+        rows = self._table(folders, "changes", schema) if folders else self.spark.createDataFrame([], schema)
+        change = F.when(F.col("copies") > 0, "insert").otherwise("delete")
+        return rows.select(*self.schema.names, change.alias("change"), F.abs("copies").alias("copies"))
+
+    def rebuilt_orders(self, version: Version | None = None) -> DataFrame:
+        """``customerOrderId`` of the orders that a refresh removed and built again."""
+        version = version or self.current()
+        return self._table([version.folder], "removed", REMOVED).select("customerOrderId").distinct()
+
+    def readable(self, number: int) -> bool:
+        """Whether a committed version can still be read."""
+        try:
+            self.ranges(self.version(number))
+        except AnalysisException:
+            return False
+        return True
+
+    def clean_up(self) -> list[str]:
+        """Delete what the live report does not need, and return the deleted paths.
+
+        Only folders that this object has begun to write are deleted, those of failed runs
+        included. Data that the live report shares with older versions stays, and so do
+        published changes. Everything deleted is of no use to the live report, so stopping
+        midway does no harm, and a second call finds nothing. Readers of older versions must have finished.
+        """
+        cur = self.current()
+        ranges = self.ranges(cur).where("rowsAfter > 0").collect()
+        needed = {f"{part.folder}/rows/rangeStart={row.rangeStart}" for row in ranges for part in row.parts if part.hasRows}
+        needed |= {f"{part.folder}/removed" for row in ranges for part in row.parts[1:]} | {f"{cur.folder}/{name}" for name in ("ranges", "rows")}
+        commits = self.commits().select("version", "folder", "published").collect()
+        needed |= {f"{row.folder}/customers" for row in commits if row.version >= cur.indexed_from}
+        needed |= {f"{row.folder}/changes" for row in commits if row.published}
+
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions")
+        files = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        deleted = []
+
+        def sweep(path: str) -> None:
+            if path in needed:
+                return
+            place = jvm.org.apache.hadoop.fs.Path(root, path)
+            if any(need.startswith(f"{path}/") for need in needed):
+                for child in files.listStatus(place):
+                    if child.isDirectory():
+                        sweep(f"{path}/{child.getPath().getName()}")
+            elif files.delete(place, True):
+                deleted.append(f"{self.root}/versions/{path}")
+
+        for folder in self.made:
+            sweep(folder)
+        return deleted
+
+    # Run log -------------------------------------------------------------------
 
     def run_log(self) -> DataFrame:
-        df = self._read_optional(self.run_log_path, RUN_LOG_SCHEMA)
-        if df is None:
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return df
-
-    def create_run_log(self) -> None:
-        """Create the empty run-log table if it does not exist yet."""
-        if self._read_optional(self.run_log_path, RUN_LOG_SCHEMA) is None:
-            self.spark.createDataFrame([], RUN_LOG_SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).parquet(self.run_log_path)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
 
     def append_run_log(self, rows: list[tuple]) -> None:
         if rows:
-            self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).parquet(self.run_log_path)
+            self._append(rows, RUN_LOG_SCHEMA, self.run_log_path)
+
+
+def _next(base: Version | None) -> int:
+    return base.version + 1 if base else 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, fields
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,43 +14,38 @@ class SourceError(RuntimeError):
     """A source table is missing or cannot be read."""
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The source tables of one run, as lazy DataFrames."""
-
-    status_code: DataFrame
-    store_location: DataFrame
-    part_catalog: DataFrame
-    location_part_stock: DataFrame
-    customer_order: DataFrame
-    customer_order_details: DataFrame
-    cust_order_delivery: DataFrame
-    so_special_order: DataFrame
-    po_venpart: DataFrame
-    po_invoice_detail: DataFrame
-    interstore_transfer: DataFrame
-    ipo_part: DataFrame
-    row_counts: dict = field(default_factory=dict, compare=False, repr=False)
+    """The source tables of one run, as lazy DataFrames. Each is an attribute, opened when first used."""
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        self._load = load
+        self._tables: dict[str, DataFrame] = {}
+        self._row_counts: dict[str, int] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_TABLES:
+            raise AttributeError(name)
+        return self.table(name)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._load(name)
+        return self._tables[name]
 
     def bounded(self, name: str, max_rows: int) -> bool:
         """True when table ``name`` has at most ``max_rows`` rows.
 
         Counts at most ``max_rows + 1`` rows, once per table and run.
         """
-        if name not in self.row_counts:
-            self.row_counts[name] = self.table(name).limit(max_rows + 1).count()
-        return self.row_counts[name] <= max_rows
-
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._row_counts:
+            self._row_counts[name] = self.table(name).limit(max_rows + 1).count()
+        return self._row_counts[name] <= max_rows
 
-    def items(self):
-        return [(name, getattr(self, name)) for name in SOURCE_TABLES]
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.table(name)) for name in SOURCE_TABLES]
 
-    def replace(self, **tables: DataFrame) -> "Sources":
-        current = {name: getattr(self, name) for name in SOURCE_TABLES}
-        current.update(tables)
-        return Sources(**current)
+    def replace(self, **tables: DataFrame) -> Sources:
+        return Sources(lambda name: tables[name] if name in tables else self.table(name))
 
 
 def table_path(location: str, name: str) -> str:
@@ -78,8 +73,8 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, location: str) -> Sources:
-    """Read all twelve source tables found under ``location`` (``<name>.parquet``)."""
-    return Sources(**{name: read_table(spark, location, name) for name in SOURCE_TABLES})
+    """The twelve source tables found under ``location`` (``<name>.parquet``)."""
+    return Sources(lambda name: read_table(spark, location, name))
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
@@ -91,4 +86,4 @@ def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
         schema = SOURCE_SCHEMAS[name]
         df = frames[name]
         out[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return Sources(**out)
+    return Sources(out.__getitem__)

@@ -175,7 +175,7 @@ def maintain_report(
     Each batch appends its rows to the table of header rows seen so far, then
     rebuilds the report rows of the batch's orders and of the returns that name
     them, from all seen header rows and the other tables, and commits a report
-    version without the old rows of those orders plus the rebuilt rows. A batch
+    version in which they replace the old rows of those orders. A batch
     already committed (a replay after a restart) is skipped. Batches are told apart
     by the query id that Spark keeps in ``checkpoint``, so a stream with a new
     checkpoint reads its source anew into the same store, and loses no batch.
@@ -191,11 +191,9 @@ def maintain_report(
         ids = batch.select("customerOrderId").distinct()
         affected = affected_orders(ids, seen).checkpoint()
         rebuilt = build_report(src.replace(customer_order=seen), order_ids=affected)
-        ranges = store.ranges_of(affected)
-        current = store.read(ranges)
-        kept = current.join(affected, "customerOrderId", "left_anti").select(*current.columns)
-        staged, _ = store.stage(kept.unionByName(rebuilt), run_id, ranges)
+        staged = store.stage_changes(rebuilt, affected.withColumn("returnsOnly", F.lit(False)), run_id)
         store.commit(staged, "stream", None, _now())
+        store.merge_layers(_now())
 
     q = (
         header_stream(spark, source, file_glob, files_per_batch)

@@ -9,7 +9,7 @@ from nightledger.operators.maintenance import WidthError, migrate_report, swap_c
 from nightledger.plans.jobs import append_to_report, record_baseline, run_catch_up, run_report
 from nightledger.plans.lookup import customer_report_lookup
 from nightledger.schemas import REPORT_COLUMNS
-from nightledger.sources.store import ORDERS_PER_RANGE, ReportStore
+from nightledger.sources.store import ReportStore
 from pyspark.sql import functions as F
 
 
@@ -139,7 +139,7 @@ def test_last_steps_follow_the_commit(spark):
 def test_a_stopped_run_can_be_staged_again(spark):
     store, rows = new_store(spark), report.full_report(make_sources(spark))
     store.stage(rows, "stopped")
-    staged, _ = store.stage(rows, "stopped")
+    staged = store.stage(rows, "stopped")
     store.commit(staged, "full", None, dt.datetime(2024, 1, 1))
     assert store.read().count() == 6
 
@@ -166,31 +166,3 @@ def test_changed_source_columns_are_refused(spark, tmp_path):
     for folder in ("a", "b"):
         with pytest.raises(SourceError, match="customer_order.*totalPrice"):
             read_table(spark, str(tmp_path / folder), "customer_order")
-
-
-def test_refresh_writes_only_the_changed_order_ranges(spark):
-    src, store = make_sources(spark), new_store(spark)
-    rows = report.full_report(src)
-    far = rows.withColumn("customerOrderId", F.col("customerOrderId") + 10 * ORDERS_PER_RANGE)
-    nameless = rows.limit(1).withColumn("customerOrderId", F.lit(None).cast("bigint"))
-    record_baseline(store, rows.unionByName(far).unionByName(nameless), dt.date(2024, 1, 4))
-    before = {p.order_range: p.path for p in store.current().parts}
-    run_report(store, src, "incremental", dt.date(2024, 1, 5))
-    after = {p.order_range: p.path for p in store.current().parts}
-    assert set(before) == set(after) == {-1, 0, 10}
-    assert before[10] == after[10] and before[-1] == after[-1] and before[0] != after[0]
-    assert store.read().count() == store.current().row_count == 13
-    assert [r.path for r in store.superseded_parts().collect()] == [before[0]]
-
-
-def test_an_emptied_range_disappears_and_an_append_adds_files_only(spark):
-    src, store = make_sources(spark), new_store(spark)
-    rows = report.full_report(src)
-    run_report(store, src, "full", dt.date(2024, 1, 4))
-    first = store.current().parts
-    store.append_rows(rows, dt.datetime(2024, 1, 5))
-    assert store.current().parts[: len(first)] == first and store.read().count() == 12
-    staged, _ = store.stage(rows.where("false"), "emptied", replaced={0})
-    assert store.read().count() == 12
-    store.commit(staged, "full", None, dt.datetime(2024, 1, 6))
-    assert store.current().parts == () and store.read().count() == 0
