@@ -5,10 +5,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-import duckdb
-
-from nightledger.schemas import SOURCE_TABLES
-
 
 def _norm(value, digits: int):
     if value is None:
@@ -33,19 +29,6 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def duck(location: str):
-    con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')"
-        )
-    return con
-
-
-def duck_rows(con, sql: str):
-    return con.execute(sql).fetchall()
-
-
 def assert_same_bag(actual_rows, expected_rows, digits: int = 6):
     a, e = bag(actual_rows, digits), bag(expected_rows, digits)
     missing = e - a
