@@ -49,6 +49,7 @@ COMBO_COLUMNS = (
     "locationId",
     "originOrderId",
     "invoiceDate",
+    "ownInvoiceDate",
     "actionType",
     "isSpecialOrder",
     "customerLvl",
@@ -103,6 +104,7 @@ def sale_combos(
         h.locationId,
         h.customerOrderId.alias("originOrderId"),
         h.invoiceDate,
+        h.invoiceDate.alias("ownInvoiceDate"),
         h.actionType,
         h.isSpecialOrder,
         h.customerLvl,
@@ -127,6 +129,7 @@ def _returns_and_parents(src: Sources, eligible: tuple[str, ...]):
         r.customerId,
         r.returnOrderInd,
         r.locationId,
+        r.invoiceDate.alias("ownInvoiceDate"),
         r.isSpecialOrder.alias("ownSpecial"),
         r.modifiedDate.alias("ownModified"),
         own.statusCode.alias("returnOrderStatus"),
@@ -180,6 +183,7 @@ def return_combos(
         "locationId",
         "originOrderId",
         "invoiceDate",
+        "ownInvoiceDate",
         "actionType",
         "isSpecialOrder",
         "customerLvl",

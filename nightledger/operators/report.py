@@ -128,7 +128,7 @@ def report_lines(
 
     Besides the 25 report columns the result carries ``kind``, ``channel``,
     ``costTier``, ``lineDetailId`` (the reported line), ``originOrderId``,
-    ``originDetailId`` (the sold line), ``soSpecialOrderId``, ``ownLocationId``
+    ``originDetailId`` (the sold line), ``soSpecialOrderId``, ``ownInvoiceDate``, ``ownLocationId``
     and ``fromLocationId`` (sending store of a transfer). Chains that the
     requested channels do not need are left out of the plan.
 
@@ -250,6 +250,7 @@ def _amounts(wide: DataFrame) -> DataFrame:
         "originOrderId",
         "originDetailId",
         "soSpecialOrderId",
+        "ownInvoiceDate",
         F.col("locationId").alias("ownLocationId"),
         "fromLocationId",
     )

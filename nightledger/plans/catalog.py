@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.operators import audits, estimates, report, summaries
+from nightledger.operators import audits, baskets, estimates, ledger, outliers, report, summaries
 from nightledger.operators.orders import routing
 from nightledger.plans.jobs import FULL, run_report
 from nightledger.session import fresh_dir, shared_dir
@@ -269,6 +269,31 @@ def return_likelihood_model(spark: SparkSession, location: str) -> DataFrame:
     return return_likelihood(_src(spark, location))
 
 
+# Analyses ------------------------------------------------------------------------
+
+
+def parts_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    shared_dir(spark)
+    return baskets.parts_bought_together(_src(spark, location))
+
+
+def price_outlier_lines(spark: SparkSession, location: str) -> DataFrame:
+    shared_dir(spark)
+    return outliers.price_outliers(_src(spark, location))
+
+
+def order_line_ledger(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.order_line_ledger(_lines(spark, location))
+
+
+def month_close_adjustments(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.month_close_adjustments(_lines(spark, location))
+
+
+def purchase_three_way_match(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.purchase_match(_src(spark, location))
+
+
 # Streams -----------------------------------------------------------------------
 
 
