@@ -8,13 +8,15 @@ can be read without touching the ids.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +38,21 @@ KNOWN_WORDS = 250_000
 CLOSING_MARK = re.compile(rb"[.,;:!?*#$%&](?<=[A-Za-z0-9].)")
 
 
+# Texts that show whether a tokenizer treats words alike wherever they stand, and small letters like capitals.
+SAMPLES = ("The cat's hat, it.", "a\n b\t\tc 12,3. X-y (z) é, Ñ? no!! we're...", "don't | a|b || x;y: #1 $2 50% & *")
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Texts encoded at once. Words that they share are looked up once.
+TEXTS_AT_ONCE = 2_000
+# Stands between words that are encoded together. Words that hold it are encoded apart.
+BAR = b"|"
+WORDS_AT_ONCE = 100
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of the words.
+    """Encodes texts and remembers the ids of their words.
 
-    This needs a tokenizer that drops white space and never joins a letter or digit
-    with a mark after it. Words are told apart at ASCII white space and before such marks.
+    Words are told apart at ASCII white space and before closing marks. Where
+    a tokenizer does not (it keeps blanks, say), whole texts are encoded instead.
     """
 
     def __init__(self, path: str):
@@ -48,24 +60,58 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        letters = self._ids([CAPITALS, *CAPITALS])
+        self.ignores_case = letters == self._ids([CAPITALS.lower(), *CAPITALS.lower()])
+        self.bar = self._ids([BAR.decode()])[0]
+        samples = [sample.encode() for sample in SAMPLES]
+        self.by_word = len(self.bar) == 4 and self._splits_alike(samples)
 
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers, followed by ``end``."""
-        split = [CLOSING_MARK.sub(rb" \g<0>", text).split() for text in texts]
-        words = set().union(*split)
-        if new := words - self.known.keys():
+        coded = self._by_word(texts) if self.by_word else self._ids(text.decode() for text in texts)
+        return [ids + end for ids in coded]
+
+    def _splits_alike(self, samples: list[bytes]) -> bool:
+        try:
+            return self._by_word(samples) == self._ids(SAMPLES)
+        except ValueError:  # the bar between words was joined with something else
+            return False
+
+    def _ids(self, texts: Iterable[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        if self.ignores_case:
+            texts = [text.lower() for text in texts]
+        marked = [CLOSING_MARK.sub(rb" \g<0>", text).strip().decode() for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(marked, pa.string()))
+        words = split.flatten().dictionary_encode()
+        distinct = [word.encode() for word in words.dictionary.to_pylist()]
+        if new := {word for word in distinct if word not in self.known}:
             if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, self.older, new = {}, self.known, words
+                self.known, self.older, new = {}, self.known, set(distinct)
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+        # Each distinct word is looked up once; its ids are then copied to all its places.
+        ids = [self.known[word] for word in distinct]
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        placed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4"))).take(words.indices)
+        ends = (placed.offsets.to_numpy()[split.offsets.to_numpy()] * 4).tolist()
+        data = placed.values.to_numpy().tobytes()
+        return [data[a:b] for a, b in itertools.pairwise(ends)]
 
     def _learn(self, words: set[bytes]) -> None:
         """Add ``words``, taking from the older ones what is there."""
         seen = words & self.older.keys()
         self.known.update((word, self.older[word]) for word in seen)
-        new = list(words - seen)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, array("I", found.ids).tobytes()) for word, found in zip(new, encoded, strict=True))
+        new, apart = [], []
+        for word in words - seen:
+            (apart if BAR in word else new).append(word)
+        self.known.update(zip(apart, self._ids(word.decode() for word in apart), strict=True))
+        some = [new[at : at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE)]
+        for words, ids in zip(some, self._ids((b" " + BAR + b" ").join(words).decode() for words in some), strict=True):
+            bars = (np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(self.bar, "little")) * 4).tolist()
+            starts = [0, *(at + 4 for at in bars)]
+            self.known.update(zip(words, map(ids.__getitem__, map(slice, starts, [*bars, len(ids)])), strict=True))
 
 
 @functools.lru_cache(maxsize=2)
@@ -87,8 +133,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
                 texts = batch.column("text").to_pylist()
                 coded = encoder.encode(texts, end)
                 sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4

@@ -202,3 +202,11 @@ def test_word_encoder_agrees_with_the_tokenizer_while_it_forgets_words(tokenizer
         part = texts[at : at + 3]
         expected = [np.array(plain.encode(t, add_special_tokens=False).ids + [2], "<u4").tobytes() for t in part]
         assert encoder.encode([t.encode() for t in part], b"\2\0\0\0") == expected
+
+
+def test_other_tokenizers_encode_whole_texts(tokenizer):
+    path = tokenizer.replace("word_bpe_49k", "byte_bpe_50k")  # keeps blanks and capitals
+    encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    texts = ["Hello  World | x\n\n y", "", "a  | b|c", "İ ǄA."]
+    assert not encoder.by_word
+    assert encoder.encode([t.encode() for t in texts], b"") == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
