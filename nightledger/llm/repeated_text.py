@@ -4,8 +4,8 @@ Every byte position starts a suffix. A suffix repeats an earlier text if its
 longest previous factor is as long as the shortest passage that counts
 (``MIN_BYTES``). In suffix order, that factor belongs to the nearest suffix with a
 smaller position, before or after it. Only whether it reaches ``MIN_BYTES``
-matters, so suffixes are ordered by a hash of their first ``MIN_BYTES`` bytes:
-suffixes that share these are neighbours, in the order of their positions.
+matters. Suffixes are therefore sorted by their first ``MIN_BYTES`` bytes, and those that
+share them by position: the nearest smaller position is then the neighbour before.
 
 To spread this over a cluster, a suffix is sent to the task that its *anchor*
 names, the smallest hash among the short strings within those first bytes. Equal
@@ -13,7 +13,8 @@ passages have equal anchors. Neighbouring suffixes mostly share one, so they
 travel together as a segment. A segment whose anchor occurs nowhere else is never
 sent, and equal segments are counted instead of compared. Where one passage stands in
 very many surroundings, its segments are too much for one task. Their suffixes are then
-sorted over the whole cluster, so that even equal ones spread over many tasks.
+sorted over the whole cluster, by a 64-bit hash of those first bytes in place of the bytes,
+so that even equal ones spread over many tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ ANCHOR_BYTES = 64
 STRINGS = MIN_BYTES - ANCHOR_BYTES + 1  # among the first bytes of a suffix
 # Positions worked on at once, and bytes of segments compared at once; both only bound memory.
 BLOCK = 1 << 20
-COMPARED_BYTES = 8 << 20
+COMPARED_BYTES = 2 << 20
 # Bytes of one anchor's segments that a single task compares. The suffixes of larger ones are sorted.
 ANCHOR_LIMIT = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15 | 5
@@ -228,10 +229,12 @@ def _compare(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa
 def _repeats(segments: list[dict], keep_first: bool) -> pa.RecordBatch:
     """Runs of suffixes whose previous (or, to remove all copies, next) factor is long enough."""
     segments.sort(key=lambda s: (s["row"], s["start"]))
-    prefixes = np.concatenate([_prefixes(s["bytes"]) for s in segments])
-    order = np.argsort(prefixes, kind="stable")  # equal prefixes stay in the order of their positions
-    same = prefixes[order[1:]] == prefixes[order[:-1]]
-    repeated = np.zeros(len(prefixes) + 1, dtype=bool)
+    ranks = _ranks(np.frombuffer(b"".join(s["bytes"] for s in segments), np.uint8))
+    starts = np.cumsum([0, *(len(s["bytes"]) for s in segments)])
+    ranks = np.concatenate([ranks[start : start + s["suffixes"]] for start, s in zip(starts[:-1], segments, strict=True)])
+    order = np.argsort(ranks, kind="stable")  # equal suffixes stay in the order of their positions
+    same = ranks[order[1:]] == ranks[order[:-1]]
+    repeated = np.zeros(len(ranks) + 1, dtype=bool)
     repeated[order[1:][same]] = True
     if not keep_first:
         repeated[order[:-1][same]] = True
@@ -245,6 +248,21 @@ def _repeats(segments: list[dict], keep_first: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last"])
 
 
+def _ranks(data: np.ndarray) -> np.ndarray:
+    """Each suffix's place in the order of their first ``MIN_BYTES`` bytes; equal ones share it.
+
+    Known ranks of shorter strings are paired to those of strings up to twice as long.
+    """
+    width = 8
+    first = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, width)).view(">u8").ravel().astype(np.uint64)
+    ranks = np.unique(first, return_inverse=True)[1].astype(np.uint64)
+    while width < MIN_BYTES:
+        step = min(width, MIN_BYTES - width)
+        ranks = np.unique(ranks[:-step] << np.uint64(32) | ranks[step:], return_inverse=True)[1].astype(np.uint64)
+        width += step
+    return ranks
+
+
 def _prefixes(data: bytes) -> np.ndarray:
     parts = [data[i : i + BLOCK + MIN_BYTES - 1] for i in range(0, len(data) - MIN_BYTES + 1, BLOCK)]
     return np.concatenate([_hashes(np.frombuffer(p, np.uint8), MIN_BYTES) for p in parts])

@@ -210,3 +210,11 @@ def test_other_tokenizers_encode_whole_texts(tokenizer):
     texts = ["Hello  World | x\n\n y", "", "a  | b|c", "İ ǄA."]
     assert not encoder.by_word
     assert encoder.encode([t.encode() for t in texts], b"") == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_suffixes_are_ranked_by_their_bytes():
+    rng = random.Random(9)
+    data = bytes(rng.choices(b"ab", k=900)) + b"b" * 500 + bytes(rng.choices(b"ab\xff\0", k=300)) + b"b" * 450
+    strings = [data[i : i + repeated_text.MIN_BYTES] for i in range(len(data) - repeated_text.MIN_BYTES + 1)]
+    places = {string: place for place, string in enumerate(sorted(set(strings)))}
+    assert repeated_text._ranks(np.frombuffer(data, np.uint8)).tolist() == [places[string] for string in strings]
