@@ -23,11 +23,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of each document, in training order."""
+    """How many words the training mix takes of each document, and where in the training it first stands."""
     docs = mixing.plan_mix(_table(spark, folder, "documents"))
     first = F.get("positions", F.lit(0)).alias("first_position")
-    rows = docs.select("doc_id", "size", "source_size", "target", "taken", first)
-    return rows.orderBy(F.col("first_position").asc_nulls_last())
+    return docs.select("doc_id", "size", "source_size", "target", "taken", first)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
