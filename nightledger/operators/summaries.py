@@ -176,12 +176,7 @@ def vendor_spend_by_month(lines: DataFrame) -> DataFrame:
         F.sum(F.when(~ret, F.col("buyPrice"))).alias("saleCost"),
         F.sum(F.when(ret, F.col("buyPrice"))).alias("returnCost"),
     )
-    return agg.withColumn(
-        "netCost",
-        F.when(
-            F.col("saleCost").isNull() & F.col("returnCost").isNull(), F.lit(None).cast("double")
-        ).otherwise(F.coalesce("saleCost", F.lit(0.0)) + F.coalesce("returnCost", F.lit(0.0))),
-    )
+    return agg.withColumn("netCost", F.coalesce("saleCost", F.lit(0.0)) + F.coalesce("returnCost", F.lit(0.0)))
 
 
 def customer_history_summary(src: Sources, report: DataFrame) -> DataFrame:
