@@ -25,7 +25,7 @@ def test_forms(documents):
     texts = [
         'Password : "hunter22" é', f"x {key} y", f"x {digest}", None, "", "password = abc", "AKIA123 0123456789abcdef",
         "secret: token:abcdef123", "the toKen=" + "a" * 6, f"api_key={digest}",
-    ]
+    ]
     found = spans(documents(texts), texts)
     assert found[0] == [("assign", 'Password : "hunter22')] and found[1] == [("access", key)] and found[2] == [("hex", digest)]
     # A value that is too short uses up its text: the name inside is not looked at again.
@@ -41,7 +41,7 @@ def test_forms_match_a_plain_search(documents):
         ("assign", r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
-    )
+    )
     for row in scan_secrets(documents(texts)).collect():
         want = [(m.start(), i, m.end()) for i, (_, p, least) in enumerate(plain) for m in re.finditer(p, texts[row.doc_id]) if len(m[1]) >= least]
         got = [(s.start, s.kind, s.end) for s in row.spans if s.kind != "novel"]
@@ -58,7 +58,7 @@ def test_strings_that_nothing_predicts_are_reported(documents):
         f"{code}signature of internationalization and incomprehensibilities\n",
         f"{code}{secrets[1]}\n",  # no sensitive word before it
         "private " + "o" * 100_000,
-    ]
+    ]
     found = spans(documents(texts), texts)
     for i, secret in enumerate(secrets):
         assert found[i] == [("novel", secret)]
