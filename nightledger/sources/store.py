@@ -262,7 +262,7 @@ class ReportStore:
         row = (
             version.version, version.run_id, version.folder, mode, business_date, committed_at,
             version.row_count, version.indexed_from, version.published,
-        )
+        )
         self._append([row], COMMIT_LOG_SCHEMA, self.commits_path)
         return replace(version, business_date=business_date)
 
@@ -313,7 +313,7 @@ class ReportStore:
         ranges = before.join(changed, "rangeStart", "full").select(
             "rangeStart", rows_before.alias("rowsBefore"), rows_after.alias("rowsAfter"), outcome.alias("outcome"),
             F.when(rows_after > 0, parts).otherwise(F.array().cast(PARTS)).alias("parts"),
-        )
+        )
         ranges.write.parquet(f"{self.root}/versions/{folder}/ranges")
         total = self._table([folder], "ranges", RANGES).agg(F.sum("rowsAfter")).first()[0] or 0
         return Version(_next(base), folder, run_id, total, base.indexed_from if layer and base else _next(base), published=published)

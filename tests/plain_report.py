@@ -112,7 +112,7 @@ def plain_report(tables):
                                             "quantity": line["quantity"], "buyPrice": times(cost, line["quantity"]), "SalePrice": times(price, line["quantity"]),
                                             "discount": -discount if returned and discount is not None else discount,
                                             "baseSalePriceOfPart": q["baseSalePriceOfPart"], "returnOrderStatus": own_status if returned else None,
-                                        }
+                                        }
                                         for origin_code in origin_codes:
                                             for delivery in delivered:
                                                 full = row | {"orderStatusCode": origin_code, "deliveryStatusCode": delivery}

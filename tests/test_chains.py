@@ -20,12 +20,12 @@ def test_each_path_ends_at_its_root(spark):
         header(10, None), header(13, 10),  # a later NULL parent
         header(20, None), header(20, 1), header(21, 20),  # a NULL and a real parent
         header(30, 99), header(40, 41), header(41, 40, "y "), header(50, 50),
-    ]
+    ]
     got = sorted(map(tuple, return_chain_roots(make_sources(spark, rows)).collect()), key=str)
     want = [
         (2, 1, 1, "sale"), (3, 1, 2, "sale"),
         (10, None, 0, "no_parent"), (13, None, 1, "no_parent"),
         (20, None, 0, "no_parent"), (20, 1, 1, "sale"), (21, None, 1, "no_parent"), (21, 1, 2, "sale"),
         (30, 99, 1, "missing_parent"), (40, None, None, "cycle"), (41, None, None, "cycle"), (50, None, None, "cycle"),
-    ]
+    ]
     assert got == sorted(want, key=str)
