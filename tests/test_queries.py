@@ -1,13 +1,17 @@
 """The named queries against the same figures worked out in plain Python, over tables with NULLs and repeats."""
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
 import pytest
 
 from bags import assert_same_bag, spark_rows
+from nightledger.operators.audits import report_drift
+from nightledger.operators.summaries import open_purchase_lines
 from nightledger.plans import catalog
-from nightledger.schemas import REPORT_COLUMNS
+from nightledger.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from nightledger.sources import read_sources
 from plain_report import ELIGIBLE, code, plain_report, read_tables
 
 QUERIES = {}
@@ -296,3 +300,32 @@ def test_query_matches_plain_figures(spark, folder, data, name):
     want = list(QUERIES[name](data))
     assert want
     assert_same_bag(spark_rows(getattr(catalog, name)(spark, folder)), want, digits=4)
+
+
+def test_open_purchase_lines(spark, folder, data):
+    today, lines = dt.date(2025, 7, 1), group(data.customer_order_details, "customerOrderId")
+    invoices = group(data.po_invoice_detail, "poId", "poVenPartId")
+    want = []
+    for s in data.so_special_order:
+        headers = data.orders.get(s["customerOrderId"], [])
+        bought = [
+            h for h in headers
+            if (code(h["returnOrderInd"]), code(h["isSpecialOrder"]), code(h["actionType"])) == ("N", "Y", "P")
+            and code(data.statuses.get(("ORDER", h["orderStatusId"]))) in ELIGIBLE
+        ]
+        known = {d["customerOrderDetailId"] for d in lines.get(s["customerOrderId"], ())}
+        found = [] if None in (s["poId"], s["poVenPartId"]) else invoices.get((s["poId"], s["poVenPartId"]), [])
+        if bought and s["customerOrderDetailId"] in known and not any((i["shippedQty"] or 0) > 0 for i in found):
+            first = min((day(h) for h in headers if day(h)), default=None)
+            want.append((*s.values(), bool(found), first and (today - first).days))
+    assert want
+    assert_same_bag(spark_rows(open_purchase_lines(read_sources(spark, folder), today)), want)
+
+
+def test_drift_lists_the_orders_whose_rows_differ(spark, data):
+    rows = [tuple(r.values()) for r in data.report[:50]]
+    stored, fresh = (spark.createDataFrame(part, REPORT_SCHEMA) for part in (rows[:40] + rows[:1], rows[5:]))
+    drift = {r.customerOrderId: r for r in report_drift(stored, fresh).collect()}
+    at = REPORT_COLUMNS.index("customerOrderId")
+    before, after = Counter(rows[:40] + rows[:1]), Counter(rows[5:])
+    assert set(drift) == {row[at] for row in [*(before - after), *(after - before)]}
