@@ -30,8 +30,10 @@ LEAK = "array<struct<item_id:bigint,containment:double>>"
 LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
 
-def _shingles(words: list[str]) -> list[tuple[str, ...]]:
-    return [tuple(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
+def _shingles(words: list[str]) -> set[tuple[str, ...]]:
+    """All runs of five words. A shorter text is one shingle."""
+    width = min(len(words), SHINGLE_WORDS)
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} if words else set()
 
 
 def _least(shingles: int) -> int:
@@ -40,27 +42,24 @@ def _least(shingles: int) -> int:
 
 
 class ItemIndex:
-    """The items' shingles and, by size partition, their MinHash sketches."""
+    """The items' shingles and, by shingle width and size partition, their MinHash sketches."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        self.shingles: list[tuple[int, set[tuple[str, ...]]]] = []
-        for item_id, text in items:
-            if shingles := set(_shingles(WORD.findall((text or "").lower()))):
-                self.shingles.append((item_id, shingles))
+        split = ((item_id, _shingles(WORD.findall((text or "").lower()))) for item_id, text in items)
+        self.shingles = [(item_id, shingles) for item_id, shingles in split if shingles]
         words = sorted({w for _, shingles in self.shingles for s in shingles for w in s})
         self.numbers = {w: i for i, w in enumerate(words, 1)}
-        sketches: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        sketches: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for at, (_, shingles) in enumerate(self.shingles):
-            hashes = np.unique(self._hash(np.array([[self.numbers[w] for w in s] for s in shingles])))
+            numbered = np.array([[self.numbers[w] for w in s] for s in shingles])
             size = len(shingles).bit_length()
             largest = (1 << size) - 1
-            for h in hashes[: largest - _least(largest) + 1]:
-                sketches[size][int(h)].append(at)
-        #: By size: the fewest shingles a document needs, the hashes in order, and each hash's items.
-        self.partitions = [
-            (_least(1 << (size - 1)), np.array(sorted(s), dtype=np.uint64), s)
-            for size, s in sorted(sketches.items())
-        ]
+            for h in np.unique(self._hash(numbered))[: largest - _least(largest) + 1]:
+                sketches[numbered.shape[1], size][int(h)].append(at)
+        #: By width: for each size the fewest shingles a document needs, the hashes in order, and each hash's items.
+        self.partitions: dict[int, list] = defaultdict(list)
+        for (width, size), s in sorted(sketches.items()):
+            self.partitions[width].append((_least(1 << (size - 1)), np.array(sorted(s), dtype=np.uint64), s))
 
     @staticmethod
     def _hash(shingles: np.ndarray) -> np.ndarray:
@@ -74,20 +73,23 @@ class ItemIndex:
         """The items that ``text`` contains, with the contained part of their shingles."""
         words = WORD.findall((text or "").lower())
         numbers = np.fromiter((self.numbers.get(w, 0) for w in words), np.int64, len(words))
-        # Only where five words in a row occur in the benchmark can one of its shingles start.
         known = np.concatenate([[0], np.cumsum(numbers > 0)])
-        starts = np.flatnonzero(known[SHINGLE_WORDS:] - known[:-SHINGLE_WORDS] == SHINGLE_WORDS)
-        if not len(starts):
-            return []
-        hashes = np.unique(self._hash(numbers[starts[:, None] + np.arange(SHINGLE_WORDS)]))
         found: set[int] = set()
-        for fewest, sketch, items in self.partitions:
-            if len(hashes) >= fewest:
-                at = np.minimum(np.searchsorted(sketch, hashes), len(sketch) - 1)
-                found.update(i for h in hashes[sketch[at] == hashes] for i in items[int(h)])
-        if not found:
-            return []
-        own = {tuple(words[i : i + SHINGLE_WORDS]) for i in starts}
+        own: set[tuple[str, ...]] = set()
+        for width, partitions in self.partitions.items():
+            # Only where so many words in a row occur in the benchmark can one of its shingles start.
+            starts = np.flatnonzero(known[width:] - known[:-width] == width)
+            if not len(starts):
+                continue
+            hashes = np.unique(self._hash(numbers[starts[:, None] + np.arange(width)]))
+            met: set[int] = set()
+            for fewest, sketch, items in partitions:
+                if len(hashes) >= fewest:
+                    at = np.minimum(np.searchsorted(sketch, hashes), len(sketch) - 1)
+                    met.update(i for h in hashes[sketch[at] == hashes] for i in items[int(h)])
+            if met:
+                found |= met
+                own.update(tuple(words[i : i + width]) for i in starts)
         shares = ((self.shingles[i][0], len(self.shingles[i][1] & own) / len(self.shingles[i][1])) for i in sorted(found))
         return [{"item_id": item, "containment": share} for item, share in shares if share >= MIN_CONTAINMENT]
 
@@ -96,8 +98,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``containment``.
 
     Words are runs of letters and digits, lower-cased. NULL and empty texts hold
-    nothing. Items with fewer than five words have no shingle and are never found.
-    Repeated documents and repeated items give repeated rows.
+    nothing. An item with fewer than five words is found where all its words follow
+    each other. Items of a word or two also stand in ordinary text: leave them out of
+    ``items`` if that should not count. Repeated documents and repeated items give repeated rows.
     """
     found = _searched(docs.select(docs[key].alias("key"), docs[text].alias("text")), items, "text")
     return found.select(F.col("row")["key"].alias(key), F.inline("leaks"))
