@@ -15,9 +15,10 @@ from nightledger.llm.frames import once, pack, unpack
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-# Marks that running prose uses rarely: symbols, menu separators, and loud stops.
-MARKS = r"[#*$%&|<>{}\[\]\\^~=_+»›•·!?]"
-MENU = r"[|»›•·]"
+# Marks that running prose uses rarely: symbols, menu separators, and loud stops. One stop that ends a line is none.
+MARKS = r"[#*$%&|<>{}\[\]\\^~=_+»›•·]|[!?](?![\"'”’)]*\s*$)|(?<=[!?])[!?]"
+# A separator stands between two items. At the start of a line it marks a list.
+MENU = r"(?<=[^\s|»›•·]\s{0,3})[|»›•·]"
 # Phrases of page furniture rather than of a page's text.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|"
@@ -29,6 +30,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # Per line: marks per 100 characters, and separators of a menu's short items per 100 characters.
 MAX_MARKS = 8
+# Fewer marks never fail a line, however short it is.
+MIN_MARKS = 3
 MAX_MENU = 5
 # A phrase of page furniture fails a line only when the line holds little else.
 BOILERPLATE_LINE_CHARS = 200
@@ -88,7 +91,8 @@ def _judged(docs: DataFrame, text: str) -> DataFrame:
 
 def _fails(line: Column) -> Column:
     size = F.length(line)
-    marks = 100 * F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS * size
+    count = F.regexp_count(line, F.lit(MARKS))
+    marks = (count >= MIN_MARKS) & (100 * count > MAX_MARKS * size)
     menu = 100 * F.regexp_count(line, F.lit(MENU)) > MAX_MENU * size
     furniture = (size <= BOILERPLATE_LINE_CHARS) & line.rlike(BOILERPLATE)
     return line.rlike(WORD) & (marks | menu | furniture)

@@ -44,18 +44,31 @@ def test_cleaning_removes_lines_and_then_documents(documents):
     assert {r.doc_id: (r.text, r.n_chars, r["size"]) for r in cleaned.collect()} == {0: (prose, len(prose), 7), 2: (prose, len(prose), 7)}
 
 
+def test_short_lines_of_dialogue_code_and_lists_stay(documents):
+    kept = ["Why?", "Really?", '"Yes!"', "x = 1", "}", "• Milk", "Nobody had told them what would come next, so they waited."]
+    failed = ["Buy now!!!", "Home | News | Shop", "*** $$$ ***"]
+    text = "\n".join(kept[:3] + failed + kept[3:])
+    assert collected(quality_rules.judge_documents(documents([text])))[0].clean_text == "\n".join(kept)
+
+
 def test_leaks_are_those_with_enough_shingles(spark, documents):
     rng = random.Random(2)
-    items = [words(rng, n, 5000) for n in (5, 9, 40, 120)] + ["too short item", None]
+    items = [words(rng, n, 5000) for n in (5, 9, 40, 120)] + ["Rather short item", "short", None, " ... "]
     partly = items[2].split()
     texts = [f"{words(rng, 800)} {item} {words(rng, 50)}" for item in items[:4]] + ODD
     texts += [" ".join(partly[:36]), " ".join(partly[:30]), items[1].upper().replace(" ", ", ")]
+    texts += [f"A rather short, item {words(rng, 9)}", "rather short", "short item rather", "item"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     tokens = lambda t: re.findall(r"\w+", (t or "").lower())
-    shingles = lambda t: {tuple(tokens(t)[i : i + 5]) for i in range(len(tokens(t)) - 4)}
-    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))}
+    shingles = lambda t, n: {tuple(tokens(t)[i : i + n]) for i in range(len(tokens(t)) - n + 1)}
+    expected = set()
+    for i, item in enumerate(items):
+        width = min(5, len(tokens(item)))
+        if width:
+            own = shingles(item, width)
+            expected |= {(d, i) for d, t in enumerate(texts) if len(own & shingles(t, width)) >= 0.8 * len(own)}
     found = decontamination.find_leaks(documents(texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) == 6
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) == 10
     kept = decontamination.drop_leaking(documents(texts), benchmark)
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert decontamination.find_leaks(documents(texts), benchmark.limit(0)).count() == 0
