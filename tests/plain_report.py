@@ -42,12 +42,13 @@ def purchases(tables):
         own = line["lpoPrice"] if (line["lpoPrice"] or 0) > 0 else line["buyPrice"]
         for s in special(order, detail):
             for i in invoices(s["poId"], s["poVenPartId"]) or [None]:
+                local = "lpo" if (line["lpoPrice"] or 0) > 0 else "line_buy"
                 if i is None:
-                    yield own, {}
+                    yield own, {"tier": local}
                     continue
                 for v in ordered(s["poVenPartId"], i["poId"]) or [{}]:
                     named = {c: v.get(c) for c in ("poNo", "vendorId", "vendorName")}
-                    yield (own if i["partPrice"] is None else i["partPrice"]), named | {"invoiceNumber": i["invoiceNumber"]}
+                    yield (own if i["partPrice"] is None else i["partPrice"]), named | {"invoiceNumber": i["invoiceNumber"], "tier": local if i["partPrice"] is None else "invoice"}
 
     return sourced
 
@@ -63,18 +64,27 @@ def transfers(tables):
                 for sender in stock(t["fromLocationPartStockId"]):
                     for o in orders(t["partInterstoreTransferId"]) or [{}]:
                         number = o.get("ipoNumber") if code(o.get("receiveCompleteInd")) == "Y" else None
-                        yield (sender["buyPrice"] if o.get("partPrice") is None else o["partPrice"]), {"poNo": "-" if number is None else number}
+                        named = {"poNo": "-" if number is None else number, "fromLocationId": sender["locationId"]}
+                        if o.get("partPrice") is None:
+                            yield sender["buyPrice"], named | {"tier": "sending_stock"}
+                        else:
+                            yield o["partPrice"], named | {"tier": "transfer_price"}
 
     return sourced
 
 
 def plain_report(tables):
     """Report rows as tuples, by kind and channel."""
+    return {branch: [tuple(row.get(c) for c in REPORT_COLUMNS) for row in rows] for branch, rows in plain_lines(tables).items()}
+
+
+def plain_lines(tables):
+    """Report rows by kind and channel, with the line, the stores and the price tier that they come from."""
     headers, lines = by(tables["customer_order"], "customerOrderId"), by(tables["customer_order_details"], "customerOrderId")
     status, deliveries = by(tables["status_code"], "statusId"), by(tables["cust_order_delivery"], "customerOrderId")
     stock, parts = by(tables["location_part_stock"], "locationPartStockId"), by(tables["part_catalog"], "partId")
     stores = by(tables["store_location"], "locationId")
-    sourcing = {"purchase": purchases(tables), "transfer": transfers(tables), "stock": lambda order, detail, line: [(line["buyPrice"], {})]}
+    sourcing = {"purchase": purchases(tables), "transfer": transfers(tables), "stock": lambda order, detail, line: [(line["buyPrice"], {"tier": "stock"})]}
     report = defaultdict(list)
 
     def codes(status_id, kind):
@@ -108,6 +118,7 @@ def plain_report(tables):
                                         row = {c: own[c] for c in ("orderNumber", "totalPrice", "discountAmount", "customerOrderId", "customerId", "returnOrderInd")}
                                         row |= {c: origin[c] for c in ("invoiceDate", "actionType", "isSpecialOrder", "customerLvl")}
                                         row |= named | {
+                                            "customerOrderDetailId": line["customerOrderDetailId"], "toLocationId": own["locationId"],
                                             "partId": part["partId"], "bestValuePartNo": part["bestValuePartNo"], "locationCode": store["locationCode"],
                                             "quantity": line["quantity"], "buyPrice": times(cost, line["quantity"]), "SalePrice": times(price, line["quantity"]),
                                             "discount": -discount if returned and discount is not None else discount,
@@ -115,6 +126,5 @@ def plain_report(tables):
                                         }
                                         for origin_code in origin_codes:
                                             for delivery in delivered:
-                                                full = row | {"orderStatusCode": origin_code, "deliveryStatusCode": delivery}
-                                                report["return" if returned else "sale", route].append(tuple(full.get(c) for c in REPORT_COLUMNS))
+                                                report["return" if returned else "sale", route].append(row | {"orderStatusCode": origin_code, "deliveryStatusCode": delivery})
     return report

@@ -10,11 +10,13 @@ from bags import assert_same_bag, spark_rows
 from nightledger.operators.audits import report_drift
 from nightledger.operators.summaries import open_purchase_lines
 from nightledger.plans import catalog
-from nightledger.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from nightledger.schemas import REPORT_COLUMNS, REPORT_SCHEMA, SOURCE_TABLES
 from nightledger.sources import read_sources
-from plain_report import ELIGIBLE, code, plain_report, read_tables
+from plain_report import ELIGIBLE, code, plain_lines, read_tables
 
 QUERIES = {}
+# Decimals to compare. A mean that ends in a 5 after the last one could be rounded either way.
+DIGITS = {"vendor_invoice_price_variance": 6}
 
 
 def query(function):
@@ -25,8 +27,7 @@ def query(function):
 class Data:
     def __init__(self, folder):
         self.__dict__.update({name: rows for name, rows in read_tables(folder).items()})
-        branches = plain_report(read_tables(folder))
-        self.branches = {key: [dict(zip(REPORT_COLUMNS, row, strict=True)) for row in rows] for key, rows in branches.items()}
+        self.branches = {key: [dict.fromkeys(REPORT_COLUMNS) | row for row in rows] for key, rows in plain_lines(read_tables(folder)).items()}
         self.report = [row for rows in self.branches.values() for row in rows]
         self.sold = [r for r in self.report if code(r["returnOrderInd"]) != "Y"]
         self.returned = [r for r in self.report if code(r["returnOrderInd"]) == "Y"]
@@ -285,6 +286,110 @@ def vendor_spend_by_month(d):
         yield *key, min(names, default=None), len(sold + returned), *costs, (costs[0] or 0) + (costs[1] or 0)
 
 
+# Table, column, and the table and column it refers to.
+REFERENCES = [
+    ("customer_order", "parentCustomerOrderId", "customer_order", "customerOrderId"),
+    ("customer_order_details", "customerOrderId", "customer_order", "customerOrderId"),
+    ("cust_order_delivery", "customerOrderId", "customer_order", "customerOrderId"),
+    ("customer_order", "locationId", "store_location", "locationId"),
+    ("location_part_stock", "locationId", "store_location", "locationId"),
+    ("customer_order", "orderStatusId", "status_code", "statusId"),
+    ("cust_order_delivery", "deliveryStatusId", "status_code", "statusId"),
+    ("customer_order_details", "locationPartStockId", "location_part_stock", "locationPartStockId"),
+    ("interstore_transfer", "fromLocationPartStockId", "location_part_stock", "locationPartStockId"),
+    ("location_part_stock", "partId", "part_catalog", "partId"),
+    ("so_special_order", "customerOrderDetailId", "customer_order_details", "customerOrderDetailId"),
+    ("interstore_transfer", "soSpecialOrderId", "so_special_order", "soSpecialOrderId"),
+    ("ipo_part", "partInterstoreTransferId", "interstore_transfer", "partInterstoreTransferId"),
+]
+
+
+@query
+def orphan_reference_audit(d):
+    for table, column, target, key in REFERENCES:
+        kind = {"orderStatusId": "ORDER", "deliveryStatusId": "DELIVERY"}.get(column)
+        known = {r[key] for r in getattr(d, target) if kind is None or code(r["statusKind"]) == kind}
+        for row in getattr(d, table):
+            if row[column] is not None and row[column] not in known:
+                yield table, column, next(iter(row.values())), row[column]
+
+
+@query
+def source_load_and_validate(d):
+    dangling = Counter((table, column) for table, column, *_ in orphan_reference_audit(d))
+    for table, column, *_ in REFERENCES:
+        yield table, f"dangling_{column}", dangling[table, column]
+    for table in SOURCE_TABLES:
+        rows = [tuple(r.values()) for r in getattr(d, table)]
+        yield table, "rows", len(rows)
+        yield table, "repeated_rows", len(rows) - len(set(rows))
+        yield table, "null_first_column", sum(r[0] is None for r in rows)
+
+
+@query
+def unreported_order_audit(d):
+    reported, routed = distinct_values(d.report, "customerOrderId"), {order for order, *_ in eligible_order_routing(d)}
+    delivered = {r["customerOrderId"] for r in d.cust_order_delivery if ("DELIVERY", r["deliveryStatusId"]) in d.statuses}
+    parts, stores = distinct_values(d.part_catalog, "partId"), distinct_values(d.store_location, "locationId")
+    usable = {key for key, s in d.stock.items() if s["partId"] in parts}
+    lines = group(d.customer_order_details, "customerOrderId")
+    for order, rows in d.orders.items():
+        if order in reported or not any(code(d.statuses.get(("ORDER", h["orderStatusId"]))) in ELIGIBLE for h in rows):
+            continue
+        returned = any(code(h["returnOrderInd"]) == "Y" for h in rows)
+        parents = distinct_values(rows, "parentCustomerOrderId")
+        stock = distinct_values(lines.get(order, ()), "locationPartStockId") & usable
+        if returned:
+            stock &= {r["locationPartStockId"] for p in parents for r in lines.get(p, ())}
+        holds = {
+            "no_channel": order in routed,
+            "no_lines": order in lines,
+            "no_delivery": delivered & (parents if returned else {order}),
+            "no_stock_part": stock,
+            "no_store": distinct_values(rows, "locationId") & stores,
+        }
+        yield order, returned, next((reason for reason, there in holds.items() if not there), "no_sourcing")
+
+
+def distinct_values(rows, column):
+    return {r[column] for r in rows} - {None}
+
+
+@query
+def report_fanout_audit(d):
+    lines = Counter((r["customerOrderId"], r["customerOrderDetailId"]) for r in d.customer_order_details)
+    built = Counter((r["customerOrderId"], r["customerOrderDetailId"]) for r in d.report)
+    return [(*line, n, lines[line]) for line, n in built.items() if n > 1]
+
+
+@query
+def cost_tier_distribution(d):
+    for (kind, channel), rows in d.branches.items():
+        for tier, priced in group(rows, "tier").items():
+            yield channel, kind == "return", tier, len(priced), total(priced, "buyPrice")
+
+
+@query
+def transfer_flow_between_stores(d):
+    for key, rows in group(d.branches["sale", "transfer"], "fromLocationId", "toLocationId").items():
+        yield *key, len(rows), total(rows, "quantity"), total(rows, "buyPrice")
+
+
+@query
+def vendor_invoice_price_variance(d):
+    special, ordered = group(d.so_special_order, "poId", "poVenPartId"), group(d.po_venpart, "poId", "poVenPartId")
+    found = defaultdict(list)
+    for i in d.po_invoice_detail:
+        key = i["poId"], i["poVenPartId"]
+        if None in key or i["partPrice"] is None or (i["shippedQty"] or 0) <= 0:
+            continue
+        costs = [d.lines.get(s["customerOrderDetailId"], {}).get("buyPrice") for s in special.get(key, ())]
+        for v in ordered.get(key, ()):
+            if v["vendorId"] is not None:
+                found[v["vendorId"]] += [i["partPrice"] - cost for cost in costs if cost is not None]
+    return [(vendor, len(v), sum(v) / len(v), sum(x > 0 for x in v)) for vendor, v in found.items() if v]
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return os.path.join(data_root, "odd")
@@ -299,7 +404,7 @@ def data(folder):
 def test_query_matches_plain_figures(spark, folder, data, name):
     want = list(QUERIES[name](data))
     assert want
-    assert_same_bag(spark_rows(getattr(catalog, name)(spark, folder)), want, digits=4)
+    assert_same_bag(spark_rows(getattr(catalog, name)(spark, folder)), want, digits=DIGITS.get(name, 4))
 
 
 def test_open_purchase_lines(spark, folder, data):
@@ -323,7 +428,7 @@ def test_open_purchase_lines(spark, folder, data):
 
 
 def test_drift_lists_the_orders_whose_rows_differ(spark, data):
-    rows = [tuple(r.values()) for r in data.report[:50]]
+    rows = [tuple(r[c] for c in REPORT_COLUMNS) for r in data.report[:50]]
     stored, fresh = (spark.createDataFrame(part, REPORT_SCHEMA) for part in (rows[:40] + rows[:1], rows[5:]))
     drift = {r.customerOrderId: r for r in report_drift(stored, fresh).collect()}
     at = REPORT_COLUMNS.index("customerOrderId")
