@@ -1,10 +1,12 @@
 import os
 import tempfile
 
+from bags import assert_same_bag, spark_rows
 from pyspark.sql import functions as F
 
 from nightledger.operators import report
 from nightledger.operators.model import return_likelihood
+from nightledger.plans import catalog
 from nightledger.sources import read_sources
 from nightledger.sources.store import ReportStore
 from nightledger.streaming.headers import maintain_report, run_return_matching, run_store_day_totals
@@ -57,6 +59,17 @@ def test_stream_totals_and_matches(spark, data_root):
     assert pairs.count() == want_pairs.count()
 
 
+def test_streams_read_a_header_table_of_one_or_many_files(spark, data_root):
+    one = os.path.join(data_root, "sf0.001")
+    many = tempfile.mkdtemp(prefix="tables-")
+    for name, table in read_sources(spark, one).items():
+        (table.repartition(3) if name == "customer_order" else table).write.parquet(f"{many}/{name}.parquet")
+    for query in (catalog.streaming_return_matching, catalog.streaming_report_maintenance):
+        want = spark_rows(query(spark, one))
+        assert want
+        assert_same_bag(spark_rows(query(spark, many)), want)
+
+
 def test_return_model_beats_chance(spark, data_root):
     src = read_sources(spark, os.path.join(data_root, "sf0.01"))
     scored = return_likelihood(src).toPandas()
