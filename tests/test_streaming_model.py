@@ -64,7 +64,7 @@ def test_streams_read_a_header_table_of_one_or_many_files(spark, data_root):
     many = tempfile.mkdtemp(prefix="tables-")
     for name, table in read_sources(spark, one).items():
         (table.repartition(3) if name == "customer_order" else table).write.parquet(f"{many}/{name}.parquet")
-    for query in (catalog.streaming_return_matching, catalog.streaming_report_maintenance):
+    for query in (catalog.streaming_return_matching, catalog.streaming_store_day_totals, catalog.streaming_report_maintenance):
         want = spark_rows(query(spark, one))
         assert want
         assert_same_bag(spark_rows(query(spark, many)), want)
