@@ -9,7 +9,8 @@ vendor purchase or a transfer between stores) come out of **one** plan:
 2. the reported order's lines; for a return, each line is matched to the parent
    order's lines on the stock record (the origin line);
 3. the stock record and its part, through a join that spreads hot stock records
-   over several tasks (:mod:`nightledger.operators.skew`);
+   over several tasks (:mod:`nightledger.operators.skew`); sale lines get them
+   before they meet their header;
 4. for special orders, the sourcing chain of the origin line;
 5. one projection to the 25 report columns.
 
@@ -87,9 +88,9 @@ def _with_header_dimensions(src: Sources, combos: DataFrame) -> DataFrame:
     return with_store.join(deliveries(src), "originOrderId", "inner")
 
 
-def _sale_lines(src: Sources, combos: DataFrame) -> DataFrame:
-    lines = _own_lines(src)
-    joined = combos.join(lines, combos.customerOrderId == lines.lineOrderId, "inner").drop(
+def _sale_lines(combos: DataFrame, lines: DataFrame) -> DataFrame:
+    # A sale is its own origin, and its rows are already dealt by that id.
+    joined = combos.join(lines, combos.originOrderId == lines.lineOrderId, "inner").drop(
         "lineOrderId"
     )
     return joined.withColumn("originDetailId", F.col("lineDetailId"))
@@ -143,37 +144,41 @@ def report_lines(
             return combos
         return combos.join(order_ids.select("customerOrderId"), "customerOrderId", "left_semi")
 
+    if changed_day is None and order_ids is None:
+        details = src.customer_order_details.select("locationPartStockId")
+        hot = hot_keys(details, "locationPartStockId")
+
+    def with_part(lines: DataFrame, *salt_columns: str) -> DataFrame:
+        if changed_day is None and order_ids is None:
+            return salted_join(lines, stock_parts(src), "locationPartStockId", hot, list(salt_columns))
+        # Few lines: not worth a count over all of them, adaptive execution splits what is skewed.
+        return lines.join(stock_parts(src), "locationPartStockId")
+
+    chains = sourcing(src, tuple(c for c in channels if c != STOCK))
     parts = []
     if SALE in kinds:
         combos = _with_header_dimensions(
             src, scoped(sale_combos(src, channels, eligible, changed_day))
         )
-        parts.append(_sale_lines(src, combos))
+        # Most rows are sales. Their lines get the part while they are narrow, and all later
+        # joins are on the order, so that the wide rows are not shuffled.
+        parts.append(_sourced(_sale_lines(combos, with_part(_own_lines(src), "lineDetailId")), chains))
     if RETURN in kinds:
         combos = _with_header_dimensions(
             src, scoped(return_combos(src, channels, eligible, changed_day))
         )
-        parts.append(_return_lines(src, combos))
+        lines = with_part(_return_lines(src, combos), "lineDetailId", "customerOrderId", "originDetailId")
+        parts.append(_sourced(lines, chains))
     lines = parts[0]
     for part in parts[1:]:
         lines = lines.unionByName(part)
+    return _amounts(lines)
 
-    if changed_day is None and order_ids is None:
-        details = src.customer_order_details.select("locationPartStockId")
-        lines = salted_join(
-            lines,
-            stock_parts(src),
-            "locationPartStockId",
-            hot_keys(details, "locationPartStockId"),
-            salt_columns=["lineDetailId", "customerOrderId", "originDetailId"],
-        )
-    else:  # few lines: not worth a count over all of them, adaptive execution splits what is skewed
-        lines = lines.join(stock_parts(src), "locationPartStockId")
 
-    special = tuple(c for c in channels if c != STOCK)
-    chains = sourcing(src, special)
+def _sourced(lines: DataFrame, chains: DataFrame | None) -> DataFrame:
+    """Special-order lines once per matching row of ``chains``, stock lines as they are."""
     if chains is None:
-        wide = lines.select(
+        return lines.select(
             "*",
             *[
                 F.lit(None).cast(t).alias(c)
@@ -190,15 +195,19 @@ def report_lines(
                 )
             ],
         )
-    else:
-        # One left join keeps the plan a single pass over the lines: stock lines
-        # never match a chain (chains carry only special channels) and are kept
-        # as they are; special lines are kept once per matching sourcing row.
-        sourced = chains.withColumn("_sourced", F.lit(True))
-        wide = lines.join(sourced, ["originOrderId", "originDetailId", "channel"], "left").where(
-            (F.col("channel") == STOCK) | F.col("_sourced").isNotNull()
-        )
-    return _amounts(wide)
+    # One left join keeps the plan a single pass over the lines: stock lines never match a
+    # chain (chains carry only special channels). The order is the only join key, by which the
+    # lines are dealt already; the line and channel are compared within an order.
+    sourced = chains.select(
+        F.col("originOrderId").alias("_order"),
+        F.col("originDetailId").alias("_detail"),
+        F.col("channel").alias("_channel"),
+        *[c for c in SOURCING_COLUMNS if c not in ("originOrderId", "originDetailId", "channel")],
+    )
+    same_line = F.col("originDetailId").between(F.col("_detail"), F.col("_detail"))
+    same_channel = F.col("channel").between(F.col("_channel"), F.col("_channel"))
+    wide = lines.join(sourced, (F.col("originOrderId") == F.col("_order")) & same_line & same_channel, "left")
+    return wide.where((F.col("channel") == STOCK) | F.col("_order").isNotNull()).drop("_order", "_detail", "_channel")
 
 
 def _amounts(wide: DataFrame) -> DataFrame:
