@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.codes import YES, code_is
 from nightledger.operators.differences import bag_difference
+from nightledger.operators.lookups import MAX_BROADCAST_IDS
 from nightledger.sources.tables import Sources
 
 
@@ -65,3 +66,20 @@ def reached_orders(before: Sources, after: Sources) -> DataFrame:
     orders = reached.get("order", returns.select(F.col("customerOrderId").alias("key")).where("false"))
     returned = returns.join(orders, F.col("parentCustomerOrderId") == F.col("key"), "left_semi").select(F.col("customerOrderId").alias("key"))
     return orders.unionByName(returned).distinct().withColumnRenamed("key", "customerOrderId")
+
+
+def sources_of_orders(src: Sources, orders: DataFrame) -> Sources:
+    """``src`` with only those rows of the order tables that the report of ``orders`` needs.
+
+    These are the rows of the orders (``customerOrderId``) and of the orders that they return.
+    The ids are sent to every task, so that the large tables are filtered before any shuffle.
+    Too many ids for that leave the sources as they are.
+    """
+    ids = orders.select("customerOrderId").distinct()
+    if ids.count() > MAX_BROADCAST_IDS:
+        return src
+    own = src.customer_order.join(F.broadcast(ids), "customerOrderId", "left_semi")
+    parents = own.select(F.col("parentCustomerOrderId").alias("customerOrderId"))
+    needed = F.broadcast(ids.unionByName(parents).distinct())
+    names = ("customer_order", "customer_order_details", "cust_order_delivery", "so_special_order")
+    return src.replace(**{name: src.table(name).join(needed, "customerOrderId", "left_semi") for name in names})

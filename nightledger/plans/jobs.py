@@ -18,7 +18,7 @@ from nightledger.functions.codes import ELIGIBLE_ORDER_CODES
 from nightledger.functions.dates import business_date as yesterday
 from nightledger.operators.maintenance import WidthError, by_position, migrate_report
 from nightledger.operators.orders import CHANNELS, KINDS
-from nightledger.operators.reach import reached_orders
+from nightledger.operators.reach import reached_orders, sources_of_orders
 from nightledger.operators.refresh import removed_orders
 from nightledger.operators.report import build_report
 from nightledger.session import shared_dir
@@ -120,7 +120,10 @@ def run_report(
         return store.stage(branches, run, lambda: log.mark(len(log.rows) + 1))
 
     def changed(run: str, log: StepLog) -> Version:
-        return store.stage_changes(build_report(src, eligible=eligible, changed_day=day), removed_orders(src, day), run, publish)
+        shared_dir(store.spark)
+        removed = removed_orders(src, day).checkpoint()
+        rebuilt = build_report(sources_of_orders(src, removed), eligible=eligible, changed_day=day)
+        return store.stage_changes(rebuilt, removed, run, publish)
 
     result = _run(store, mode, whole if mode == FULL else changed, day, clock, run_id)
     if mode == INCREMENTAL:
@@ -145,7 +148,8 @@ def run_source_refresh(
 
     def changed(run: str, log: StepLog) -> Version:
         reached = reached_orders(before, after).checkpoint()
-        return store.stage_changes(build_report(after, order_ids=reached), reached.withColumn("returnsOnly", F.lit(False)), run, publish)
+        rebuilt = build_report(sources_of_orders(after, reached), order_ids=reached)
+        return store.stage_changes(rebuilt, reached.withColumn("returnsOnly", F.lit(False)), run, publish)
 
     shared_dir(store.spark)
     result = _run(store, "sources", changed, business_date, clock)

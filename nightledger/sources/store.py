@@ -34,6 +34,7 @@ from pyspark.sql.types import LongType, StructType
 
 from nightledger.functions.codes import YES, code_is
 from nightledger.operators.differences import bag_difference
+from nightledger.operators.lookups import MAX_BROADCAST_IDS
 from nightledger.schemas import COMMIT_LOG_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
 
 LOOKUP_SORT = ("customerOrderId", "customerId")
@@ -161,6 +162,7 @@ class ReportStore:
             F.max(F.when(~F.col("returnsOnly"), F.col("storedVersion"))).alias("removedIn"),
             F.max("storedVersion").alias("returnsRemovedIn"),
         )
+        last = _to_all(last, removed)
         gone = F.when(code_is("returnOrderInd", YES), F.col("returnsRemovedIn")).otherwise(F.col("removedIn")) > F.col("storedVersion")
         return rows.join(last, (F.col("customerOrderId") == F.col("removedId")) & gone, "left_anti")
 
@@ -210,6 +212,7 @@ class ReportStore:
         touched = removed.select(self._range().alias("start")).distinct()
         stored = self._stored({row.start for row in touched.collect()}, base)
         ids = removed.groupBy(F.col("customerOrderId").alias("removedId")).agg(F.min("returnsOnly").alias("returnsOnly"))
+        ids = _to_all(ids, removed)
         gone = stored.join(ids, (F.col("customerOrderId") == F.col("removedId")) & (~F.col("returnsOnly") | code_is("returnOrderInd", YES)), "left_semi")
         if publish:
             bag_difference(gone.select(*self.schema.names), written.select(*self.schema.names)).write.parquet(f"{path}/changes")
@@ -396,3 +399,8 @@ class ReportStore:
 
 def _next(base: Version | None) -> int:
     return base.version + 1 if base else 1
+
+
+def _to_all(ids: DataFrame, removed: DataFrame) -> DataFrame:
+    """``ids``, sent to every task if ``removed``, from which they come, is small: the report's rows then stay in place."""
+    return F.broadcast(ids) if removed.count() <= MAX_BROADCAST_IDS else ids

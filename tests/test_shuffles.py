@@ -1,8 +1,13 @@
 """Large tables are filtered or narrow when they are shuffled, and shuffled no more often than needed."""
 
+import datetime as dt
 import os
 
+from bags import assert_same_bag, spark_rows
+
 from nightledger.operators import report
+from nightledger.operators.reach import sources_of_orders
+from nightledger.operators.refresh import removed_orders
 from nightledger.sources import read_sources
 
 
@@ -16,3 +21,14 @@ def test_wide_sale_lines_are_not_shuffled_for_their_sourcing(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "originDetailId" in line]
+
+
+def test_a_refresh_reads_only_the_orders_it_rebuilds(spark, data_root):
+    src = read_sources(spark, os.path.join(data_root, "sf0.01"))
+    day = dt.date(2025, 12, 26)
+    few = sources_of_orders(src, removed_orders(src, day))
+    for name in ("customer_order", "customer_order_details", "cust_order_delivery", "so_special_order"):
+        assert 0 < few.table(name).count() < src.table(name).count() / 5
+    want = spark_rows(report.build_report(src, changed_day=day))
+    assert want
+    assert_same_bag(spark_rows(report.build_report(few, changed_day=day)), want)
