@@ -5,7 +5,7 @@ import os
 
 from bags import assert_same_bag, spark_rows
 
-from nightledger.operators import report
+from nightledger.operators import model, report
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
 from nightledger.sources import read_sources
@@ -32,3 +32,19 @@ def test_a_refresh_reads_only_the_orders_it_rebuilds(spark, data_root):
     want = spark_rows(report.build_report(src, changed_day=day))
     assert want
     assert_same_bag(spark_rows(report.build_report(few, changed_day=day)), want)
+
+
+def test_the_model_builds_its_examples_once(spark, data_root, monkeypatch):
+    src = read_sources(spark, os.path.join(data_root, "sf0.001"))
+    built = spark.sparkContext.accumulator(0)
+    examples = model.sale_line_examples(src)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(model, "sale_line_examples", lambda _: examples.mapInArrow(counted, examples.schema))
+    model.return_likelihood(src).count()
+    # A checkpoint reads its rows twice: to count them, and to write them.
+    assert built.value <= 2 * examples.count()
