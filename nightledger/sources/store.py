@@ -352,7 +352,7 @@ class ReportStore:
         return True
 
     def clean_up(self) -> list[str]:
-        """Delete what the live report does not need, and return the deleted paths.
+        """Delete what the live report does not need, and return the version folders that lost data.
 
         Only folders that this object has begun to write are deleted, those of failed runs
         included. Data that the live report shares with older versions stays, and so do
@@ -370,7 +370,7 @@ class ReportStore:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions")
         files = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        deleted = []
+        cleared = {}  # in the order of the sweep
 
         def sweep(path: str) -> None:
             if path in needed:
@@ -381,11 +381,11 @@ class ReportStore:
                     if child.isDirectory():
                         sweep(f"{path}/{child.getPath().getName()}")
             elif files.delete(place, True):
-                deleted.append(f"{self.root}/versions/{path}")
+                cleared[f"{self.root}/versions/{path.split('/')[0]}"] = True
 
         for folder in self.made:
             sweep(folder)
-        return deleted
+        return list(cleared)
 
     # Run log -------------------------------------------------------------------
 
