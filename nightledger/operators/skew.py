@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
 DEFAULT_FANOUT = 32
+# Rows that one task of a large join sorts, so that its memory stays the same as tables grow.
+ROWS_PER_TASK = 1_000_000
+
+
+def task_count(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Tasks for a join of ``df``, or None if it is small enough to leave that to Spark.
+
+    Adaptive execution merges small shuffle partitions by their compressed size, and narrow
+    rows take many times that in memory. It leaves a given number of partitions as it is.
+    """
+    rows = df.count()
+    if rows <= rows_per_task:
+        return None
+    return max(math.ceil(rows / rows_per_task), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
@@ -45,11 +59,13 @@ def salted_join(
     salt_columns: list[str],
     how: str = "inner",
     fanout: int = DEFAULT_FANOUT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on the column ``key`` present in both.
 
     ``hot`` holds the hot values of ``key`` (see :func:`hot_keys`). The salt of a
     ``big`` row is a hash of ``salt_columns``, so it is the same on every retry.
+    ``tasks`` sets the number of join tasks (see :func:`task_count`).
     """
     flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     salted_big = (
@@ -75,4 +91,6 @@ def salted_join(
         )
         .drop("_hot")
     )
+    if tasks:
+        spread_small = spread_small.repartition(tasks, key, "_salt")
     return salted_big.join(spread_small, [key, "_salt"], how).drop("_salt")

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
-from bags import assert_same_bag, spark_rows
+from pyspark.sql import functions as F
 
-from nightledger.operators import model, report
+from bags import assert_same_bag, spark_rows
+from fixture import base_rows, make_sources
+from nightledger.operators import audits, model, report
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
 from nightledger.sources import read_sources
@@ -48,3 +50,21 @@ def test_the_model_builds_its_examples_once(spark, data_root, monkeypatch):
     model.return_likelihood(src).count()
     # A checkpoint reads its rows twice: to count them, and to write them.
     assert built.value <= 2 * examples.count()
+
+
+
+def test_lines_of_a_hot_missing_stock_record_are_checked_by_several_tasks(spark, monkeypatch):
+    rows = base_rows()
+    rows["customer_order_details"] += [(i, 1, 77, 1, 0.0, 1.0, None, 1.0, None, 1.0) for i in range(1000, 3000)]
+    src = make_sources(spark, rows)
+    monkeypatch.setattr(audits, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(audits, "task_count", lambda df: 64)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lost = audits.dangling_rows(src, next(r for r in audits.REFERENCES if r.column == "locationPartStockId"))
+        assert lost.columns == src.customer_order_details.columns
+        per_task = [r["count"] for r in lost.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(per_task) == 2000 and max(per_task) < 500
