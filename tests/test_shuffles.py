@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bags import assert_same_bag, spark_rows
 from fixture import base_rows, make_sources
-from nightledger.operators import audits, model, report
+from nightledger.operators import audits, baskets, model, report
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
+from nightledger.session import shared_dir
 from nightledger.sources import read_sources
 
 
@@ -68,3 +69,14 @@ def test_lines_of_a_hot_missing_stock_record_are_checked_by_several_tasks(spark,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sum(per_task) == 2000 and max(per_task) < 500
+
+
+def test_pairs_of_parts_are_made_by_more_tasks_for_more_items(spark, data_root, monkeypatch):
+    shared_dir(spark)
+    src = read_sources(spark, os.path.join(data_root, "sf0.001"))
+    want = spark_rows(baskets.parts_bought_together(src, 2))
+    monkeypatch.setattr(baskets, "ITEMS_PER_TASK", 50)
+    pairs = baskets.parts_bought_together(src, 2)
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert want
+    assert_same_bag(spark_rows(pairs), want)
