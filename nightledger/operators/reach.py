@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.codes import YES, code_is
-from nightledger.operators.differences import bag_difference
+from nightledger.operators.differences import changed_keys
 from nightledger.operators.lookups import MAX_BROADCAST_IDS
 from nightledger.sources.tables import Sources
 
@@ -55,7 +55,7 @@ def reached_orders(before: Sources, after: Sources) -> DataFrame:
     reached: dict[str, DataFrame] = {}
     for step in STEPS:
         table, key = after.table(step.table), F.expr(step.key).alias("key")
-        found = bag_difference(before.table(step.table), table).select(key)
+        found = changed_keys(before.table(step.table), table, F.expr(step.key))
         for by, column in step.by.items():
             if by in reached:
                 found = found.unionByName(table.join(reached[by].toDF("wanted"), F.expr(column) == F.col("wanted"), "left_semi").select(key))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bags import assert_same_bag, spark_rows
 from fixture import base_rows, make_sources
 from nightledger.operators import audits, baskets, model, report
+from nightledger.operators.differences import changed_keys
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
 from nightledger.session import shared_dir
@@ -53,6 +54,16 @@ def test_the_model_builds_its_examples_once(spark, data_root, monkeypatch):
     assert built.value <= 2 * examples.count()
 
 
+def test_keys_of_changed_rows_are_found_without_shuffling_rows(spark):
+    schema = "id long, a long, b long, x double"
+    before = [(1, 1, None, 0.0), (2, 1, 2, 1.0), (3, 1, 1, 1.0), (3, 1, 1, 1.0), (None, 1, 1, 1.0), (5, 1, 1, None), (6, 1, 1, 0.0)]
+    after = [(1, None, 1, 0.0), (2, 1, 2, 1.0), (3, 1, 1, 1.0), (None, 1, 1, 2.0), (6, 1, 1, -0.0), (7, 1, 1, 1.0), (7, 1, 1, 1.0)]
+    found = changed_keys(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), F.col("id"))
+    assert sorted((r.key for r in found.collect()), key=str) == [1, 3, 5, 7, None]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(key" in line for line in shuffles)
+
 
 def test_lines_of_a_hot_missing_stock_record_are_checked_by_several_tasks(spark, monkeypatch):
     rows = base_rows()
