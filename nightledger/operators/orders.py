@@ -132,7 +132,7 @@ def _returns_and_parents(src: Sources, eligible: tuple[str, ...]):
         r.invoiceDate.alias("ownInvoiceDate"),
         r.isSpecialOrder.alias("ownSpecial"),
         r.modifiedDate.alias("ownModified"),
-        own.statusCode.alias("returnOrderStatus"),
+        F.col("statusCode").alias("returnOrderStatus"),
     )
     anyst = order_statuses(src)
     p = co.join(anyst, co.orderStatusId == anyst.statusId, "inner").select(
@@ -142,7 +142,7 @@ def _returns_and_parents(src: Sources, eligible: tuple[str, ...]):
         co.isSpecialOrder,
         co.customerLvl,
         co.modifiedDate.alias("originModified"),
-        anyst.statusCode.alias("orderStatusCode"),
+        F.col("statusCode").alias("orderStatusCode"),
     )
     return r, p
 
@@ -197,6 +197,25 @@ def return_combos(
     return combos.where(F.col("channel").isin(list(channels)))
 
 
+def sale_order_ids(src: Sources, channels: tuple[str, ...], eligible: tuple[str, ...]) -> DataFrame:
+    """Ids of the orders of :func:`sale_combos`."""
+    return sale_combos(src, channels, eligible).select("customerOrderId")
+
+
+def return_order_ids(src: Sources, channels: tuple[str, ...], eligible: tuple[str, ...]) -> DataFrame:
+    """Ids of the returns that :func:`return_combos` may hold, and of the orders that they return.
+
+    A return's channel also depends on the order that it returns, so here it is judged by half:
+    only a stock return is not a special order.
+    """
+    returns, _ = _returns_and_parents(src, eligible)
+    if STOCK not in channels:
+        returns = returns.where(code_is("ownSpecial", YES))
+    elif channels == (STOCK,):
+        returns = returns.where(code_is("ownSpecial", NO))
+    return returns.select("customerOrderId").unionByName(returns.select(F.col("parentCustomerOrderId").alias("customerOrderId")))
+
+
 def routing(src: Sources, eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES) -> DataFrame:
     """Distinct ``(customerOrderId, kind, channel)`` each order enters, judged on
     header flags, statuses and the parent link alone."""

@@ -21,6 +21,7 @@ shipped invoice line, transfer and transfer-order line it matches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ from nightledger.operators.orders import (
     STOCK,
     TRANSFER,
     return_combos,
+    return_order_ids,
     sale_combos,
+    sale_order_ids,
 )
+from nightledger.operators.prefilter import key_bitmaps, likely_matches
 from nightledger.operators.skew import hot_keys, salted_join
 from nightledger.operators.sourcing import SOURCING_COLUMNS, sourcing
 from nightledger.schemas import REPORT_COLUMNS, REPORT_SCHEMA
@@ -64,6 +68,11 @@ _LINE_COLUMNS = (
     "updatedSalePrice",
 )
 
+# Tables whose rows belong to an order, and are shuffled by it.
+ORDER_TABLES = ("customer_order", "customer_order_details", "cust_order_delivery")
+# Up to so many order lines, it is not worth looking for those that the report needs.
+FEW_LINES = 500_000
+
 
 def _own_lines(src: Sources) -> DataFrame:
     d = src.customer_order_details
@@ -154,20 +163,29 @@ def report_lines(
         # Few lines: not worth a count over all of them, adaptive execution splits what is skewed.
         return lines.join(stock_parts(src), "locationPartStockId")
 
+    def needed(order_ids_of: Callable[..., DataFrame]) -> Sources:
+        """The sources, without most rows of orders that these rows of the report do not need."""
+        if changed_day is not None or order_ids is not None or src.bounded("customer_order_details", FEW_LINES):
+            return src
+        wanted = key_bitmaps(order_ids_of(src, channels, eligible))
+        return src.replace(**{name: likely_matches(src.table(name), "customerOrderId", wanted) for name in ORDER_TABLES})
+
     chains = sourcing(src, tuple(c for c in channels if c != STOCK))
     parts = []
     if SALE in kinds:
+        few = needed(sale_order_ids)
         combos = _with_header_dimensions(
-            src, scoped(sale_combos(src, channels, eligible, changed_day))
+            few, scoped(sale_combos(src, channels, eligible, changed_day))
         )
         # Most rows are sales. Their lines get the part while they are narrow, and all later
         # joins are on the order, so that the wide rows are not shuffled.
-        parts.append(_sourced(_sale_lines(combos, with_part(_own_lines(src), "lineDetailId")), chains))
+        parts.append(_sourced(_sale_lines(combos, with_part(_own_lines(few), "lineDetailId")), chains))
     if RETURN in kinds:
+        few = needed(return_order_ids)
         combos = _with_header_dimensions(
-            src, scoped(return_combos(src, channels, eligible, changed_day))
+            few, scoped(return_combos(few, channels, eligible, changed_day))
         )
-        lines = with_part(_return_lines(src, combos), "lineDetailId", "customerOrderId", "originDetailId")
+        lines = with_part(_return_lines(few, combos), "lineDetailId", "customerOrderId", "originDetailId")
         parts.append(_sourced(lines, chains))
     lines = parts[0]
     for part in parts[1:]:

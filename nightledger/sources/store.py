@@ -157,14 +157,28 @@ class ReportStore:
         return self._without(rows, self._table(sorted(layers), "removed", REMOVED)) if layers else rows
 
     def _without(self, rows: DataFrame, removed: DataFrame) -> DataFrame:
-        """``rows`` less those that a later version has removed."""
-        last = removed.groupBy(F.col("customerOrderId").alias("removedId")).agg(
-            F.max(F.when(~F.col("returnsOnly"), F.col("storedVersion"))).alias("removedIn"),
-            F.max("storedVersion").alias("returnsRemovedIn"),
-        )
-        last = _to_all(last, removed)
-        gone = F.when(code_is("returnOrderInd", YES), F.col("returnsRemovedIn")).otherwise(F.col("removedIn")) > F.col("storedVersion")
-        return rows.join(last, (F.col("customerOrderId") == F.col("removedId")) & gone, "left_anti")
+        """``rows`` less those that a later version has removed.
+
+        Versions are taken together as long as their ids are few enough to be sent to every task. Only a
+        version that removed more than that has the report's rows shuffled.
+        """
+        batches, size = [], 0
+        for version, count in sorted(removed.groupBy("storedVersion").count().collect()):
+            size += count
+            if not batches or size > MAX_BROADCAST_IDS:
+                batches.append([])
+                size = count
+            batches[-1].append(version)
+        for versions in batches:
+            some = removed.where(F.col("storedVersion").isin(versions))
+            last = some.groupBy(F.col("customerOrderId").alias("removedId")).agg(
+                F.max(F.when(~F.col("returnsOnly"), F.col("storedVersion"))).alias("removedIn"),
+                F.max("storedVersion").alias("returnsRemovedIn"),
+            )
+            last = _to_all(last, some)
+            gone = F.when(code_is("returnOrderInd", YES), F.col("returnsRemovedIn")).otherwise(F.col("removedIn")) > F.col("storedVersion")
+            rows = rows.join(last, (F.col("customerOrderId") == F.col("removedId")) & gone, "left_anti")
+        return rows
 
     def customer_index(self) -> DataFrame:
         """``customerId, rangeStart, reportRows``: where each customer's report rows are stored."""

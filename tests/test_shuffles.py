@@ -9,6 +9,7 @@ from bags import assert_same_bag, spark_rows
 from fixture import base_rows, make_sources
 from nightledger.operators import audits, baskets, model, report
 from nightledger.operators.differences import changed_keys
+from nightledger.operators.prefilter import key_bitmaps, likely_matches
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
 from nightledger.session import shared_dir
@@ -91,3 +92,28 @@ def test_pairs_of_parts_are_made_by_more_tasks_for_more_items(spark, data_root,
     assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
     assert want
     assert_same_bag(spark_rows(pairs), want)
+
+
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    keys = spark.range(0, 60_000, 3).toDF("key")
+    rows = spark.range(60_000).toDF("id").withColumn("rest", F.lit("x"))
+    kept = likely_matches(rows.unionByName(rows), "id", key_bitmaps(keys))
+    assert kept.columns == rows.columns
+    assert kept.where("id % 3 = 0").count() == 40_000
+    assert kept.where("id % 3 <> 0").count() < 8_000
+    assert likely_matches(rows, "id", key_bitmaps(keys.limit(0))).isEmpty()
+
+
+def test_the_report_shuffles_only_lines_of_orders_that_it_needs(spark, data_root, monkeypatch):
+    src = read_sources(spark, os.path.join(data_root, "sf0.01"))
+    want = spark_rows(report.build_report(src))
+    returned = spark_rows(report.build_report(src, ("return",), ("purchase",)))
+    monkeypatch.setattr(report, "FEW_LINES", 0)
+    joined = []
+    own_lines = report._own_lines
+    monkeypatch.setattr(report, "_own_lines", lambda few: joined.append(own_lines(few)) or joined[-1])
+    assert_same_bag(spark_rows(report.build_report(src)), want)
+    assert_same_bag(spark_rows(report.build_report(src, ("return",), ("purchase",))), returned)
+    every = src.customer_order_details.count()
+    sales, returns, special_returns = [lines.count() for lines in joined]
+    assert sales < every and returns < every / 2 and special_returns < returns

@@ -15,6 +15,7 @@ from nightledger.operators.refresh import refresh_report
 from nightledger.plans.jobs import record_baseline, run_report, run_source_refresh
 from nightledger.plans.lookup import customer_report_lookup
 from nightledger.schemas import REPORT_SCHEMA
+from nightledger.sources import store as stores
 from nightledger.sources.store import NO_ORDER, ReportStore, StaleVersionError
 
 DAY = dt.date(2024, 1, 5)
@@ -174,6 +175,24 @@ def test_clean_up_leaves_the_live_report(spark, stale, reported):
     assert len(store.clean_up()) == 2 and same(store.read(), reported)
 
 
+def test_rows_stay_in_place_when_several_refreshes_removed_many_orders(spark, reported, monkeypatch):
+    store = store_of(spark, reported)
+    for number, order in enumerate((1, 2), 5):
+        removed = spark.createDataFrame([(order, False)], "customerOrderId long, returnsOnly boolean")
+        store.commit(store.stage_changes(reported.limit(0), removed, f"run{number}"), "incremental", DAY, dt.datetime(2024, 1, number))
+    again = reported.where("customerOrderId = 1")
+    store.append_rows(again, dt.datetime(2024, 1, 7))
+    monkeypatch.setattr(stores, "MAX_BROADCAST_IDS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = store.read()
+        assert same(rows, reported.where("customerOrderId <> 2"))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_version_staged_on_an_older_report_is_refused(spark, reported):
     store = new_store(spark)
     late = store.stage(reported.limit(1), "late")
