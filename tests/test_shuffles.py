@@ -94,6 +94,17 @@ def test_pairs_of_parts_are_made_by_more_tasks_for_more_items(spark, data_root,
     assert_same_bag(spark_rows(pairs), want)
 
 
+def test_whole_report_rows_are_not_shuffled_to_find_drift(spark, data_root):
+    src = read_sources(spark, os.path.join(data_root, "sf0.001"))
+    fresh = spark.createDataFrame(report.full_report(src).collect(), report.REPORT_SCHEMA)
+    stored = fresh.where("customerOrderId % 2 = 0")
+    drift = audits.report_drift(stored.unionByName(stored.limit(1)), fresh)
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "vendorName" not in shuffles[0]
+    assert drift.agg(F.sum("onlyFresh"), F.sum("onlyStored")).first() == (fresh.count() - stored.count(), 1)
+
+
 def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
     keys = spark.range(0, 60_000, 3).toDF("key")
     rows = spark.range(60_000).toDF("id").withColumn("rest", F.lit("x"))
