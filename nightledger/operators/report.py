@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.codes import ELIGIBLE_ORDER_CODES
@@ -36,6 +36,7 @@ from nightledger.functions.pricing import (
     transfer_cost,
     transfer_tier,
 )
+from nightledger.functions.ranges import in_slices, order_slice
 from nightledger.operators.lookups import deliveries, stock_parts, stores
 from nightledger.operators.orders import (
     CHANNELS,
@@ -90,18 +91,32 @@ def _own_lines(src: Sources) -> DataFrame:
     )
 
 
-def _with_header_dimensions(src: Sources, combos: DataFrame) -> DataFrame:
-    """Join a header combination to its own store and to its origin's deliveries."""
+def _join_orders(left: DataFrame, right: DataFrame, left_id: str, right_id: str, sliced: bool, also: Column | None = None, how: str = "inner") -> DataFrame:
+    """Join rows of equal orders, and drop ``right_id`` from inner joins.
+
+    With ``sliced``, rows are dealt to tasks by slices of order ids, in which the report is stored. ``left``
+    must lie so already. The slice is then part of the join's condition, so that the store can have Spark
+    join the rows where they are.
+    """
+    same = F.col(left_id) == F.col(right_id)
+    if sliced:
+        right = in_slices(right, right_id)
+        same &= order_slice(F.col(left_id)) == order_slice(F.col(right_id))
+    joined = left.join(right, same if also is None else same & also, how)
+    return joined.drop(right_id) if how == "inner" else joined
+
+
+def _with_header_dimensions(src: Sources, combos: DataFrame, origin: str = "originOrderId", sliced: bool = False) -> DataFrame:
+    """Join a header combination to its own store and to the deliveries of its ``origin``."""
     st = stores(src)
     with_store = combos.join(st, "locationId", "inner")
-    return with_store.join(deliveries(src), "originOrderId", "inner")
+    delivered = deliveries(src).withColumnRenamed("originOrderId", "deliveredOrderId")
+    return _join_orders(with_store, delivered, origin, "deliveredOrderId", sliced)
 
 
-def _sale_lines(combos: DataFrame, lines: DataFrame) -> DataFrame:
+def _sale_lines(combos: DataFrame, lines: DataFrame, sliced: bool) -> DataFrame:
     # A sale is its own origin, and its rows are already dealt by that id.
-    joined = combos.join(lines, combos.originOrderId == lines.lineOrderId, "inner").drop(
-        "lineOrderId"
-    )
+    joined = _join_orders(combos, lines, "customerOrderId", "lineOrderId", sliced)
     return joined.withColumn("originDetailId", F.col("lineDetailId"))
 
 
@@ -133,6 +148,7 @@ def report_lines(
     eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES,
     changed_day: dt.date | None = None,
     order_ids: DataFrame | None = None,
+    for_store: bool = False,
 ) -> DataFrame:
     """The report rows of ``kinds`` and ``channels`` with working columns.
 
@@ -146,6 +162,9 @@ def report_lines(
     header rows modified that day, and return combinations whose return row or
     parent row was modified that day. ``order_ids`` (a frame with a
     ``customerOrderId`` column) limits the rows to those reported under these ids.
+
+    ``for_store`` deals the rows of a large report to tasks as the report store writes them,
+    which saves the store a shuffle of the finished rows.
     """
 
     def scoped(combos: DataFrame) -> DataFrame:
@@ -163,9 +182,13 @@ def report_lines(
         # Few lines: not worth a count over all of them, adaptive execution splits what is skewed.
         return lines.join(stock_parts(src), "locationPartStockId")
 
+    large = changed_day is None and order_ids is None and not src.bounded("customer_order_details", FEW_LINES)
+
+    sliced = large and for_store
+
     def needed(order_ids_of: Callable[..., DataFrame]) -> Sources:
         """The sources, without most rows of orders that these rows of the report do not need."""
-        if changed_day is not None or order_ids is not None or src.bounded("customer_order_details", FEW_LINES):
+        if not large:
             return src
         wanted = key_bitmaps(order_ids_of(src, channels, eligible))
         return src.replace(**{name: likely_matches(src.table(name), "customerOrderId", wanted) for name in ORDER_TABLES})
@@ -174,26 +197,27 @@ def report_lines(
     parts = []
     if SALE in kinds:
         few = needed(sale_order_ids)
-        combos = _with_header_dimensions(
-            few, scoped(sale_combos(src, channels, eligible, changed_day))
-        )
+        combos = scoped(sale_combos(src, channels, eligible, changed_day))
+        combos = _with_header_dimensions(few, in_slices(combos, "customerOrderId") if sliced else combos, "customerOrderId", sliced)
         # Most rows are sales. Their lines get the part while they are narrow, and all later
         # joins are on the order, so that the wide rows are not shuffled.
-        parts.append(_sourced(_sale_lines(combos, with_part(_own_lines(few), "lineDetailId")), chains))
+        sold = _sale_lines(combos, with_part(_own_lines(few), "lineDetailId"), sliced)
+        parts.append(_sourced(sold, chains, "customerOrderId", sliced))
     if RETURN in kinds:
         few = needed(return_order_ids)
         combos = _with_header_dimensions(
             few, scoped(return_combos(few, channels, eligible, changed_day))
         )
         lines = with_part(_return_lines(few, combos), "lineDetailId", "customerOrderId", "originDetailId")
-        parts.append(_sourced(lines, chains))
+        returned = _sourced(in_slices(lines, "originOrderId") if sliced else lines, chains, "originOrderId", sliced)
+        parts.append(in_slices(returned, "customerOrderId") if sliced else returned)
     lines = parts[0]
     for part in parts[1:]:
         lines = lines.unionByName(part)
     return _amounts(lines)
 
 
-def _sourced(lines: DataFrame, chains: DataFrame | None) -> DataFrame:
+def _sourced(lines: DataFrame, chains: DataFrame | None, origin: str, sliced: bool) -> DataFrame:
     """Special-order lines once per matching row of ``chains``, stock lines as they are."""
     if chains is None:
         return lines.select(
@@ -224,7 +248,7 @@ def _sourced(lines: DataFrame, chains: DataFrame | None) -> DataFrame:
     )
     same_line = F.col("originDetailId").between(F.col("_detail"), F.col("_detail"))
     same_channel = F.col("channel").between(F.col("_channel"), F.col("_channel"))
-    wide = lines.join(sourced, (F.col("originOrderId") == F.col("_order")) & same_line & same_channel, "left")
+    wide = _join_orders(lines, sourced, origin, "_order", sliced, same_line & same_channel, "left")
     return wide.where((F.col("channel") == STOCK) | F.col("_order").isNotNull()).drop("_order", "_detail", "_channel")
 
 
@@ -297,19 +321,20 @@ def build_report(
     eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES,
     changed_day: dt.date | None = None,
     order_ids: DataFrame | None = None,
+    for_store: bool = False,
 ) -> DataFrame:
     """The report rows of ``kinds`` and ``channels`` as the 25 report columns."""
-    return project_report(report_lines(src, kinds, channels, eligible, changed_day, order_ids))
+    return project_report(report_lines(src, kinds, channels, eligible, changed_day, order_ids, for_store))
 
 
-def full_report(src: Sources, eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES) -> DataFrame:
+def full_report(src: Sources, eligible: tuple[str, ...] = ELIGIBLE_ORDER_CODES, for_store: bool = False) -> DataFrame:
     """Every eligible sale and return line of every order."""
-    return build_report(src, eligible=eligible)
+    return build_report(src, eligible=eligible, for_store=for_store)
 
 
-def stock_sales(src: Sources) -> DataFrame:
+def stock_sales(src: Sources, for_store: bool = False) -> DataFrame:
     """Sales served from stock."""
-    return build_report(src, (SALE,), (STOCK,))
+    return build_report(src, (SALE,), (STOCK,), for_store=for_store)
 
 
 def purchase_sales(src: Sources) -> DataFrame:

@@ -115,8 +115,8 @@ def run_report(
 
     def whole(run: str, log: StepLog) -> Version:
         if not by_branch:
-            return store.stage(build_report(src, eligible=eligible), run)
-        branches = [build_report(src, (kind,), (channel,), eligible) for kind in KINDS for channel in CHANNELS]
+            return store.stage(build_report(src, eligible=eligible, for_store=True), run)
+        branches = [build_report(src, (kind,), (channel,), eligible, for_store=True) for kind in KINDS for channel in CHANNELS]
         return store.stage(branches, run, lambda: log.mark(len(log.rows) + 1))
 
     def changed(run: str, log: StepLog) -> Version:

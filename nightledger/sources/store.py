@@ -33,17 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from nightledger.functions.codes import YES, code_is
+from nightledger.functions.ranges import NO_ORDER, in_slices, order_range
 from nightledger.operators.differences import bag_difference
 from nightledger.operators.lookups import MAX_BROADCAST_IDS
 from nightledger.schemas import COMMIT_LOG_SCHEMA, REPORT_SCHEMA, RUN_LOG_SCHEMA
+from nightledger.session import setting
 
 LOOKUP_SORT = ("customerOrderId", "customerId")
 BLOOM_COLUMNS = ("customerId", "customerOrderId")
-# Order ids of one range, and of the slices in which its rows are written.
+# Order ids of one range.
 ORDERS_PER_RANGE = 1 << 18
-ORDERS_PER_SLICE = 1 << 14
-# Rows without an order id have a range of their own.
-NO_ORDER = -1
 # Folders that the rows of one range may be spread over before they are merged.
 MAX_LAYERS = 8
 
@@ -73,11 +72,6 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def order_range(order_id: Column, size: int) -> Column:
-    """The first id of the range that holds an order."""
-    return F.coalesce(F.floor(order_id / size) * size, F.lit(NO_ORDER)).cast("bigint")
-
-
 class ReportStore:
     """A report kept as committed versions under ``root``."""
 
@@ -294,13 +288,17 @@ class ReportStore:
         return base, folder
 
     def _write_rows(self, rows: DataFrame, folder: str, number: int) -> None:
-        """Write rows by range. Slices are fixed by the id, so no pass is needed to find their bounds."""
+        """Write rows by range. Slices are fixed by the id, so no pass is needed to find their bounds.
+
+        Rows that were built for the store lie in these slices already. The setting lets their joins, whose
+        keys are the slice and the order, keep them there, and Spark then leaves out the shuffle before the write.
+        """
         stored = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("storedVersion"), self._range().alias("rangeStart"))
-        sliced = stored.repartition(order_range(F.col("customerOrderId"), min(ORDERS_PER_SLICE, self.orders_per_range)))
-        writer = sliced.sortWithinPartitions("rangeStart", *LOOKUP_SORT).write.mode("append").partitionBy("rangeStart")
+        writer = in_slices(stored, "customerOrderId").sortWithinPartitions("rangeStart", *LOOKUP_SORT).write.mode("append").partitionBy("rangeStart").option("compression", "zstd")
         for col in BLOOM_COLUMNS:
             writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
-        writer.parquet(f"{self.root}/versions/{folder}/rows")
+        with setting(self.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            writer.parquet(f"{self.root}/versions/{folder}/rows")
 
     def _written(self, folder: str) -> DataFrame:
         return self._table([folder], "rows", StructType(list(self.schema.fields)).add("rangeStart", LongType()))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from bags import assert_same_bag, spark_rows
 from fixture import base_rows, make_sources
+from nightledger.functions.ranges import in_slices
 from nightledger.operators import audits, baskets, model, report
 from nightledger.operators.differences import changed_keys
 from nightledger.operators.prefilter import key_bitmaps, likely_matches
 from nightledger.operators.reach import sources_of_orders
 from nightledger.operators.refresh import removed_orders
-from nightledger.session import shared_dir
+from nightledger.session import fresh_dir, setting, shared_dir
 from nightledger.sources import read_sources
+from nightledger.sources.store import ReportStore
 
 
 def test_wide_sale_lines_are_not_shuffled_for_their_sourcing(spark, data_root):
@@ -128,3 +130,20 @@ def test_the_report_shuffles_only_lines_of_orders_that_it_needs(spark, data_root
     every = src.customer_order_details.count()
     sales, returns, special_returns = [lines.count() for lines in joined]
     assert sales < every and returns < every / 2 and special_returns < returns
+
+
+def test_finished_rows_are_stored_where_they_were_joined(spark, data_root, monkeypatch):
+    src = read_sources(spark, os.path.join(data_root, "sf0.001"))
+    want = spark_rows(report.build_report(src))
+    monkeypatch.setattr(report, "FEW_LINES", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = report.build_report(src, for_store=True)
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            plan = in_slices(rows, "customerOrderId").sortWithinPartitions("customerId")._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("Union")[0]
+        store = ReportStore(spark, fresh_dir(spark, "report"))
+        store.stage(rows, "run")
+        folder = f"{store.root}/versions/{store.made[0]}/rows"
+        assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    assert want
+    assert_same_bag(spark_rows(spark.read.parquet(folder).select(*report.REPORT_COLUMNS)), want)
